@@ -1,0 +1,21 @@
+import pytest
+
+from cohortkit.plans import features
+from cohortkit.plans.reference_sql import load
+from tests.oracle import assert_same_rows
+
+JOBS = [
+    "condition_features_max_duration",
+    "condition_features_total_duration",
+    "condition_features_binary",
+    "drug_features_max_duration",
+    "drug_features_binary",
+    "observation_features_duration",
+    "observation_features_binary",
+]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_feature_table_matches_sql(spark, sf001, name):
+    df = getattr(features, name)(spark, sf001)
+    assert_same_rows(df, load(name), sf001)
