@@ -36,17 +36,16 @@ def build_session(master: str | None = None, app_name: str = "cohortkit",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Jobs that cut lineage (reliable checkpoints, streaming state) use it; it is
-    read from the session and never invented here.
+    Read from the session (`spark.checkpoint.dir`). Only when the session has
+    none, a `checkpoints` folder under the job output root is used, which is
+    shared storage wherever the output root is.
     """
     jdir = spark.sparkContext.getCheckpointDir()
     if jdir:
         return jdir
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    conf = spark.conf.get("spark.checkpoint.dir", None) or f"{output_root(spark)}/checkpoints"
+    spark.sparkContext.setCheckpointDir(conf)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:
