@@ -47,7 +47,7 @@ def parse_record_time(c: str | Column) -> Column:
 
 def fractional_days(start: str | Column, stop: str | Column) -> Column:
     """(stop - start) in days as a double, negative when stop precedes start."""
-    micros = F.timestampdiff("MICROSECOND", col_(start), col_(stop))
+    micros = F.timestamp_diff("MICROSECOND", col_(start), col_(stop))
     return micros.cast("double") / F.lit(MICROS_PER_DAY)
 
 
