@@ -63,7 +63,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
         lo = F.floor(r).cast("bigint")
         wanted.append(F.struct(F.lit(i).alias("qi"), (F.col("_start") + lo).alias("lo_pos"),
                                (r - lo).alias("frac")))
-    targets = stats.select(*group_cols, F.explode(F.array(*wanted)).alias("t")).select(
+    targets = stats.select(*group_cols, "_start", "_n", F.explode(F.array(*wanted)).alias("t")).select(
         *group_cols, "t.qi", "t.lo_pos", "t.frac", "_start", "_n")
     # the two order statistics around each rank: positions lo and lo + 1
     pairs = targets.select(*group_cols, "qi", "frac",
