@@ -80,24 +80,40 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     return out
 
 
-def prefix_sums(df: DataFrame, order: Sequence[Column | str], sum_cols: Sequence[str]) -> DataFrame:
-    """Add cum_<c>: running sum of each column in `order` (inclusive).
+def prefix_sums(df: DataFrame, order: Sequence[Column | str], sum_cols: Sequence[str],
+                group_cols: Sequence[str] = ()) -> DataFrame:
+    """Add cum_<c>: running sum of each column in `order` (inclusive), and
+    `row_pos`: the 0-based position in that order (within the group).
 
     Same idea as global_positions: partition totals (a table bounded by the
     partition count) give each partition its starting sums, and the running
-    sum inside a partition uses a window over that partition only.
+    sum inside a partition uses a window over that partition only. With
+    `group_cols`, the rows are ordered by group first and each group's
+    starting sums (one row per group) are subtracted.
     """
     checkpoint_root(df.sparkSession)
-    sorted_rows = (df.orderBy(*order)
+    group_cols = list(group_cols)
+    cols = list(sum_cols) + ["_one"]
+    base = df.withColumn("_one", F.lit(1))
+    sorted_rows = (base.orderBy(*group_cols, *order)
                    .withColumn("_mid", F.monotonically_increasing_id())
                    .checkpoint(eager=True))
     tagged = sorted_rows.withColumn("_part", F.shiftrightunsigned("_mid", LOCAL_BITS))
-    totals = tagged.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    totals = tagged.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
-                                       for c in sum_cols])
+                                       for c in cols])
     inside = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
     out = tagged.join(F.broadcast(offsets), "_part")
-    for c in sum_cols:
+    for c in cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.sum(c).over(inside))
-    return out.drop("_mid", "_part", *[f"_o_{c}" for c in sum_cols])
+    out = out.drop("_mid", "_part", *[f"_o_{c}" for c in cols])
+    if group_cols:
+        starts = out.groupBy(*group_cols).agg(
+            *[F.min(F.col(f"cum_{c}") - F.col(c)).alias(f"_s_{c}") for c in cols])
+        out = out.join(starts, group_cols)
+        for c in cols:
+            out = out.withColumn(f"cum_{c}", F.col(f"cum_{c}") - F.col(f"_s_{c}"))
+        out = out.drop(*[f"_s_{c}" for c in cols])
+    return (out.withColumn("row_pos", F.col("cum__one") - 1)
+            .drop("_one", "cum__one"))
