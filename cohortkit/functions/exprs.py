@@ -95,3 +95,27 @@ def text_between(c: str | Column, left: str, right: str) -> Column:
     lq, rq = re.escape(left), re.escape(right)
     pattern = f"^[^{lq}]*{lq}([^{rq}]*){rq}"
     return F.when(s.rlike(pattern), F.regexp_extract(s, pattern, 1))
+
+
+# A quoted item of a bracketed list: '...' or "...", backslash escapes inside.
+_QUOTED_ITEM = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
+
+
+def feature_list_text(c: str | Column) -> Column:
+    """Array of strings as bracketed quoted text, e.g. ['age', 'fever_cond'].
+
+    Items are single-quoted, or double-quoted when they hold a single quote;
+    backslashes and the chosen quote are escaped. Null arrays give null.
+    """
+    def quote(x: Column) -> Column:
+        esc = F.regexp_replace(x, r"\\", r"\\\\")
+        return F.when(x.contains("'"), F.concat(F.lit('"'), F.regexp_replace(esc, '"', r'\\"'), F.lit('"'))) \
+            .otherwise(F.concat(F.lit("'"), esc, F.lit("'")))
+    return F.concat(F.lit("["), F.array_join(F.transform(col_(c), quote), ", "), F.lit("]"))
+
+
+def parse_feature_list(c: str | Column) -> Column:
+    """Bracketed quoted list text back to an array of strings (the inverse of
+    feature_list_text): every quoted item, quotes removed, escapes undone."""
+    items = F.regexp_extract_all(col_(c), F.lit(_QUOTED_ITEM), 0)
+    return F.transform(items, lambda m: F.regexp_replace(m.substr(F.lit(2), F.length(m) - 2), r"\\(.)", "$1"))

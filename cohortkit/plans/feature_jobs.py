@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.functions.exprs import feature_list_text, parse_feature_list
 from cohortkit.operators.feature_table import (
     categorical_values,
     collapse_profiles,
@@ -61,3 +62,21 @@ def variance_threshold_selection(spark: SparkSession, data_dir: str) -> DataFram
     """Features whose population variance exceeds 0.8 * (1 - 0.8)."""
     df, names = training_table(spark, data_dir)
     return variance_selection(df, names)
+
+
+def feature_list_report(selection: DataFrame) -> DataFrame:
+    """Per (method, model): the selected features as bracketed quoted text,
+    the form feature lists take in exported model reports. A list holds at
+    most one entry per feature column."""
+    chosen = selection.where(F.col("selected") == 1)
+    return (chosen.groupBy("method", "model")
+            .agg(F.array_sort(F.collect_list("feature")).alias("_features"))
+            .select("method", "model", feature_list_text("_features").alias("features_text")))
+
+
+def parse_feature_list_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature lists of the variance selection report, written as text and
+    parsed back into string arrays."""
+    df, names = training_table(spark, data_dir)
+    report = feature_list_report(variance_selection(df, names))
+    return report.withColumn("features", parse_feature_list("features_text"))

@@ -18,6 +18,7 @@ from cohortkit.functions.exprs import (
     parse_record_time,
     safe_ratio,
 )
+from cohortkit.operators.encode import one_hot_observed as one_hot
 from cohortkit.sources.sinks import store, store_side
 from cohortkit.sources.tables import Tables
 
@@ -172,3 +173,10 @@ def code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("CODE", "DESCRIPTION").agg(
         F.count(F.lit(1)).alias("record_rows"),
         F.min(parse_record_time("START")).alias("first_start"))
+
+
+def one_hot_observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record patients with race_, ethnicity_ and gender_ flag columns, one
+    per value that occurs."""
+    patients = Tables(spark, data_dir).record_patients.select("Id", "RACE", "ETHNICITY", "GENDER")
+    return one_hot(patients, ["RACE", "ETHNICITY", "GENDER"], ["race", "ethnicity", "gender"])
