@@ -262,7 +262,7 @@ def cv_model_leaderboard(spark: SparkSession, data_dir: str, grid: dict | None =
     for fam in grid:
         cands = [(acc, i) for i, ((f, _), acc) in enumerate(zip(tasks, accs)) if f == fam]
         best_params = tasks[max(cands, key=lambda x: (x[0], -x[1]))[1]][1]
-        scored = _family_scores(fam, best_params, train, test.select("district_id", "label_math"), feats)
+        scored = _family_scores(fam, best_params, train, test, feats)
         conf = M.confusion_counts(scored, "label_math", "prediction")
         w = M.weighted_metrics(conf).first()
         mcc = M.mcc(conf).first()["mcc"]
