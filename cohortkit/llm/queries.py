@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from cohortkit.llm.contamination import phrase_matches
 from cohortkit.llm.jaccard_join import near_duplicates
 from cohortkit.llm.language import train_language_model
+from cohortkit.llm.licenses import license_matches, notices
 from cohortkit.llm.line_dedup import dedup_lines
 from cohortkit.llm.mixing import cyclic_weights, plan_mix, repeats
 from cohortkit.llm.sampling import fold
 from cohortkit.llm.storage import stored
+from cohortkit.llm.toxicity import train_toxicity_model
+from cohortkit.llm.warc import archive, read_records
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +73,26 @@ def word_count(text: Column) -> Column:
 def source_plan(sized: DataFrame, size: str) -> DataFrame:
     """The plan of a mix whose sources weigh 1, 2, 3 in turn."""
     return plan_mix(sized, cyclic_weights(sized, "source"), "doc_id", "source", size)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its WARC record tells after a round trip through the archives."""
+    index = archive(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return read_records(index).select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                                      "refers_to")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document, by a model that a third of the documents is held out from."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
+    model = train_toxicity_model(docs.where(~held_out), labels.where(~held_out))
+    return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                        model.score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices in every document."""
+    return license_matches(documents(spark, data_dir), notices(spark))
