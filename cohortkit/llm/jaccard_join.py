@@ -160,9 +160,9 @@ def _whole_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def _gather(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between documents and leaders that share one of their first tokens."""
+    """Links (a, b) between documents and leaders that share one of their first tokens; one per part they join."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, leaders = None, []
+        current, leaders, parts = None, [], []  # parts: the leaders that links so far hold together
         for batch in batches:
             keys, ids = batch.column(0).to_pylist(), batch.column(2).to_numpy()
             offsets, values = batch.column(3).offsets.to_numpy(), batch.column(3).values.to_numpy()
@@ -171,9 +171,13 @@ def _gather(sets: DataFrame, percent: int) -> DataFrame:
             for i, group in enumerate(zip(keys, salts)):
                 tokens = values[offsets[i]:offsets[i + 1]]
                 if group != current:
-                    current, leaders = group, []
-                found += [(leader, ids[i]) for leader, theirs in leaders if _similar(theirs, tokens, percent)]
+                    current, leaders, parts = group, [], []
+                joined = {parts[k]: k for k, (_, theirs) in enumerate(leaders) if _similar(theirs, tokens, percent)}
+                found += [(leaders[k][0], ids[i]) for k in joined.values()]
+                part = min(joined, default=len(leaders))
+                parts = [part if p in joined else p for p in parts]
                 if len(leaders) < LEADERS:
+                    parts.append(part)
                     leaders.append((ids[i], tokens.copy()))
             a, b = np.array(found, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
@@ -200,13 +204,14 @@ def _links_between(sets: DataFrame, groups: DataFrame, percent: int) -> DataFram
     """All links (a, b) between sets of different groups.
 
     Sets are compared block against block: a block is a part of one group, or
-    ungrouped sets with the same rarest posted token. Two blocks are compared
-    once if any posted token occurs in both, however many do.
+    ungrouped sets with the same most frequent posted token, so that sets near
+    a large group are few blocks. Two blocks are compared once if any posted
+    token occurs in both, however many do.
     """
     posts = stored(_posted(sets, _needs_by_size(sets, percent), percent), "shingle-posts")
-    homes = (posts.groupBy("set_id").agg(F.min("token").alias("first"))
+    homes = (posts.groupBy("set_id").agg(F.max(F.struct("count", "token")).alias("top"))
              .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-             .withColumn("place", F.coalesce("component", "first")))
+             .withColumn("place", F.coalesce("component", "top.token")))
     crowds = homes.groupBy("place").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
     blocks = stored(homes.join(crowds, "place").select(
         "set_id", F.coalesce("component", "set_id").alias("group"), F.col("component").alias("of_group"),
@@ -297,7 +302,7 @@ def _prefixes(sets: DataFrame, share: Column, percent: int) -> DataFrame:
 
 
 def _posted(sets: DataFrame, needs: dict[int, float], percent: int) -> DataFrame:
-    """The tokens (token, set_id, n) under which a set is met by its partners.
+    """The tokens (token, count, set_id) under which a set is met by its partners.
 
     A pair shares `need` prefix tokens at least. Each side may leave out its
     need - 1 most frequent ones: the rarest shared token then still remains
@@ -314,4 +319,4 @@ def _posted(sets: DataFrame, needs: dict[int, float], percent: int) -> DataFrame
     ranked = (shared.join(shared.groupBy("token").count(), "token").groupBy("set_id", "n")
               .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("tokens")))
     kept = F.greatest(F.size("tokens") - spare, F.lit(0)).cast("int")
-    return ranked.select("set_id", "n", F.explode(F.slice("tokens", 1, kept)).alias("t")).select("t.token", "set_id", "n")
+    return ranked.select("set_id", F.explode(F.slice("tokens", 1, kept)).alias("t")).select("t.token", "t.count", "set_id")
