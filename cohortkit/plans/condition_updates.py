@@ -1,36 +1,42 @@
 """Jobs that keep the binary condition feature table current.
 
 Both end with the table equal to the batch job's binary condition features
-over all records; they differ in how new records arrive.
+over all records; they differ in how new records arrive. Each keeps its table
+in one place per data folder under the output root, so the next call goes on
+where the last one ended.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.session import checkpoint_root, fresh_run_path
+from cohortkit.session import output_root
 from cohortkit.sources.tables import Tables, table_path
 from cohortkit.streaming.condition_features import current_table, merge_batches, start_stream
 
 
 def condition_features_incremental(spark: SparkSession, data_dir: str, unit: str = "month") -> DataFrame:
-    """Merge the condition records batch by batch (one batch per `loaded_at`
-    month; day or week also work) into a new stored feature table."""
+    """Merge the condition records loaded since the last call, one batch per
+    `loaded_at` month (day and week also work)."""
     t = Tables(spark, data_dir)
-    root = fresh_run_path(spark, "condition_features_incremental")
-    return merge_batches(spark, root, t.condition_events, t.concept_set, unit)
+    return merge_batches(spark, _home(spark, "incremental", data_dir), t.condition_events, t.concept_set, unit)
 
 
 def condition_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the condition records as a file stream (the records' files in
-    `data_dir`, one file per trigger, as files land) and merge every micro-batch into a new stored feature table;
-    returns the table once all available input has been processed."""
+    """Read the condition records as a file stream, one file per trigger, and
+    merge every micro-batch; returns the table once all available input has
+    been processed. The table may be one file or a folder of files."""
     t = Tables(spark, data_dir)
-    events = (spark.readStream.schema(t.condition_events.schema)
-              .option("maxFilesPerTrigger", 1)
-              .option("pathGlobFilter", table_path("", "condition_events").lstrip("/"))
-              .parquet(data_dir))
-    root = fresh_run_path(spark, "condition_features_stream")
-    checkpoint = f"{checkpoint_root(spark).rstrip('/')}/condition_features_stream-{root.rsplit('-', 1)[-1]}"
-    start_stream(events, t.concept_set, root, checkpoint).awaitTermination()
+    path = table_path(data_dir, "condition_events")
+    events = (spark.readStream.schema(t.condition_events.schema).option("maxFilesPerTrigger", 1)
+              .parquet(f"{path[:-1]}[{path[-1]}]"))  # a stream takes a single file only as a pattern
+    root = _home(spark, "stream", data_dir)
+    start_stream(events, t.concept_set, root, f"{root}/_checkpoint").awaitTermination()
     return current_table(spark, root)
+
+
+def _home(spark: SparkSession, kind: str, data_dir: str) -> str:
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/condition_features_{kind}/{source}"

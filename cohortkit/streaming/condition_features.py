@@ -1,17 +1,15 @@
 """Binary condition features kept current as condition records arrive.
 
-A binary feature is an OR over a person's records, so merging the features of
-a batch into the stored table (full outer join on person_id, greatest per
-column) is commutative and idempotent: batches may come in any order, late
-records only ever turn flags on, and a re-delivered record or a re-run batch
-leaves the table unchanged.
-
-Storage: every merge writes a new version of the table to a fresh folder,
-then a commit record (batch id, version folder, commit time) to its own
+A binary feature is an OR over a person's records. Every batch is therefore
+stored as a delta, the features of its own records, and the table is the
+largest flag per person over all deltas. Batches may come in any order, late
+records only ever turn flags on, and a record merged twice changes nothing.
+
+Every merge writes its delta to a fresh folder, then a commit record to its own
 fresh folder under `_commits`. A run that stops between the two leaves an
 unreferenced folder and the batch is redone on resume; Spark's file commit
-protocol hides half-written commit records from readers. Nothing is
-overwritten or deleted.
+protocol hides half-written commit records from readers. After COMPACT_AFTER
+deltas the whole table is written as one. Nothing is overwritten or deleted.
 
 Two drivers use the merge: `merge_batches` (batches of a table, one per
 `loaded_at` day, week or month) and `start_stream` (a Structured Streaming
@@ -23,107 +21,80 @@ from __future__ import annotations
 
 import time
 import uuid
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit.plans.features import condition_features
 
 COMMITS = "_commits"
-COMMIT_SCHEMA = "batch string, version string, committed_at long"
+COMMIT_SCHEMA = "batch string, version string, committed_at long, loaded_to timestamp, whole boolean"
+COMPACT_AFTER = 50
 EVENT_COLUMNS = ["person_id", "condition_occurrence_id", "condition_concept_name", "condition_duration"]
 
 
-def commits(spark: SparkSession, root: str) -> DataFrame | None:
-    """Commit records (batch, version, committed_at) of the table at `root`."""
+def commits(spark: SparkSession, root: str) -> list[Row]:
+    """Commit records of the table at `root`, oldest first: one per merge."""
     try:
-        return (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                .parquet(f"{root}/{COMMITS}"))
+        log = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/{COMMITS}")
+        return log.orderBy("committed_at", "version").collect()
     except AnalysisException:
-        return None
-
-
-def done_batches(spark: SparkSession, root: str) -> set[str]:
-    log = commits(spark, root)
-    return set() if log is None else {r["batch"] for r in log.select("batch").distinct().collect()}
+        return []
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest committed version, or None before the first commit."""
+    """The merged table, or None before the first commit."""
     log = commits(spark, root)
-    if log is None:
+    if not log:
         return None
-    last = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
-    return None if last is None else spark.read.parquet(last["version"])
-
-
-def merge_features(current: DataFrame | None, batch: DataFrame, key: str = "person_id") -> DataFrame:
-    """Upsert: persons of `batch` are inserted or have their flags OR-ed in;
-    other persons keep their row."""
-    if current is None:
-        return batch
-    cols = [c for c in batch.columns if c != key]
-    old, new = current.alias("old"), batch.alias("new")
-    return old.join(new, key, "full_outer").select(
-        key, *[F.greatest(F.coalesce(F.col(f"old.{c}"), F.lit(0)),
-                          F.coalesce(F.col(f"new.{c}"), F.lit(0))).cast("int").alias(c) for c in cols])
+    start = max((i for i, r in enumerate(log) if r["whole"]), default=0)
+    deltas = spark.read.parquet(*[r["version"] for r in log[start:]])
+    flags = [c for c in deltas.columns if c != "person_id"]
+    return deltas.groupBy("person_id").agg(*[F.max(c).alias(c) for c in flags]).select(*deltas.columns)
 
 
-def commit(spark: SparkSession, root: str, table: DataFrame, batch: str) -> DataFrame:
-    """Write `table` as a new version, then record the batch as done."""
+def commit(spark: SparkSession, root: str, table: DataFrame, batch: str, loaded_to: datetime | None = None,
+           whole: bool = False) -> None:
+    """Write `table` as a delta, or as the whole table, then record it."""
     version = f"{root}/version-{uuid.uuid4().hex}"
     table.write.mode("errorifexists").parquet(version)
-    record = spark.createDataFrame([(batch, version, time.time_ns())], COMMIT_SCHEMA)
+    record = spark.createDataFrame([(batch, version, time.time_ns(), loaded_to, whole)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").parquet(f"{root}/{COMMITS}/commit-{uuid.uuid4().hex}")
-    return spark.read.parquet(version)
 
 
-def merge_batch(spark: SparkSession, root: str, events: DataFrame, concept_set: DataFrame,
-                batch: str, current: DataFrame | None = None,
-                done: set[str] | None = None) -> DataFrame | None:
-    """Merge one batch of condition records and return the new version.
-
-    `current` and `done` may be passed in by a caller that already holds
-    them; otherwise they are read from the commit log. A batch that is
-    already done changes nothing.
-    """
-    done = done_batches(spark, root) if done is None else done
-    if batch in done:
-        return current if current is not None else current_table(spark, root)
-    current = current if current is not None else current_table(spark, root)
-    feats = condition_features(events.select(*EVENT_COLUMNS), concept_set, "binary")
-    table = commit(spark, root, merge_features(current, feats), batch)
-    done.add(batch)
-    return table
-
-
-def batch_starts(events: DataFrame, unit: str = "day") -> list:
-    """Sorted start times of the `loaded_at` days, weeks or months present:
-    one value per batch comes to the driver."""
-    starts = events.select(F.date_trunc(unit, "loaded_at").alias("s")).distinct().orderBy("s")
-    return [r["s"] for r in starts.collect()]
+def merge_batch(spark: SparkSession, root: str, events: DataFrame, concept_set: DataFrame, batch: str,
+                loaded_to: datetime | None = None) -> None:
+    """Merge one batch of condition records."""
+    commit(spark, root, condition_features(events.select(*EVENT_COLUMNS), concept_set, "binary"), batch, loaded_to)
+    log = commits(spark, root)
+    if len(log) - max((i for i, r in enumerate(log) if r["whole"]), default=0) > COMPACT_AFTER:
+        commit(spark, root, current_table(spark, root), batch, loaded_to, whole=True)
 
 
 def merge_batches(spark: SparkSession, root: str, events: DataFrame, concept_set: DataFrame,
-                  unit: str = "day") -> DataFrame:
-    """Merge every not yet merged batch of `events` in load order.
-
-    A batch is a `loaded_at` range, a filter that reaches the parquet scan
-    (row groups outside the range are skipped). Batch ids are the range
-    starts as text.
+                  unit: str = "day") -> DataFrame | None:
+    """Merge the records of `events` loaded since the last merge, and return the table.
+
+    A batch is the records of one `loaded_at` day, week or month, a filter that
+    reaches the parquet scan. Each commit keeps the latest load time merged; the
+    next run starts with that very time, so that records which arrive later
+    within the same batch are not missed. Records without a load time are
+    merged by every run.
     """
-    starts = batch_starts(events, unit)
-    done = done_batches(spark, root)
-    current = current_table(spark, root)
-    for i, start in enumerate(starts):
-        cond = F.col("loaded_at") >= F.lit(start)
-        if i + 1 < len(starts):
-            cond = cond & (F.col("loaded_at") < F.lit(starts[i + 1]))
-        batch = start.strftime("%Y-%m-%d")
-        current = merge_batch(spark, root, events.where(cond), concept_set, batch, current, done)
-    return current
+    merged = max((r["loaded_to"] for r in commits(spark, root) if r["loaded_to"]), default=None)
+    due = events if merged is None else events.where(F.col("loaded_at").isNull() | (F.col("loaded_at") >= F.lit(merged)))
+    spans = (due.groupBy(F.date_trunc(unit, "loaded_at").alias("start")).agg(F.max("loaded_at").alias("last"))
+             .orderBy("start").collect())  # one row per batch
+    for span in spans:
+        if span["start"] is None:
+            merge_batch(spark, root, due.where(F.col("loaded_at").isNull()), concept_set, "no load time")
+        else:
+            rows = due.where(F.col("loaded_at").between(F.lit(span["start"]), F.lit(span["last"])))
+            merge_batch(spark, root, rows, concept_set, span["start"].strftime("%Y-%m-%d"), span["last"])
+    return current_table(spark, root)
 
 
 def start_stream(events: DataFrame, concept_set: DataFrame, root: str, checkpoint: str,
@@ -131,8 +102,8 @@ def start_stream(events: DataFrame, concept_set: DataFrame, root: str, checkpoin
     """Merge a stream of condition records into the table at `root`.
 
     Each micro-batch is merged under its batch id; the checkpoint records
-    which input has been consumed, so a restart resumes where it stopped and
-    a replayed micro-batch is skipped by its commit record.
+    which input has been consumed, so a restart resumes where it stopped; a
+    replayed micro-batch changes nothing.
     """
     spark = events.sparkSession
 

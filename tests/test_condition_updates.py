@@ -9,9 +9,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from cohortkit.plans import condition_updates, features
 from cohortkit.plans.features import condition_features
 from cohortkit.sources.tables import Tables
-from cohortkit.streaming.condition_features import current_table, merge_batch, merge_batches, start_stream
+from cohortkit.streaming.condition_features import commits, current_table, merge_batches, start_stream
 
 SCHEMA = ("person_id string, condition_occurrence_id long, condition_concept_name string, "
           "condition_duration int, loaded_at timestamp")
@@ -50,16 +51,39 @@ def test_batches_merge_to_the_batch_result(spark, events, concept_set):
     assert _same(out, condition_features(events, concept_set, "binary"))
 
 
-def test_rerun_and_resume_leave_the_same_table(spark, events, concept_set):
+def test_records_that_arrive_later_in_a_merged_month_count(spark, events, concept_set):
     root = _root()
     first_day = events.where(F.col("loaded_at") < F.lit(datetime(2021, 1, 2)))
-    merge_batch(spark, root, first_day, concept_set, "2021-01-01")
-    assert merge_batch(spark, root, events, concept_set, "2021-01-01") is not None
+    merge_batches(spark, root, first_day, concept_set, "month")
     assert _same(current_table(spark, root), condition_features(first_day, concept_set, "binary"))
+    for _ in range(2):
+        out = merge_batches(spark, root, events, concept_set, "month")
+        assert _same(out, condition_features(events, concept_set, "binary"))
+
+
+def test_compaction_keeps_the_table(spark, events, concept_set, monkeypatch):
+    monkeypatch.setattr("cohortkit.streaming.condition_features.COMPACT_AFTER", 1)
+    root = _root()
     out = merge_batches(spark, root, events, concept_set)
+    assert any(r["whole"] for r in commits(spark, root))
     assert _same(out, condition_features(events, concept_set, "binary"))
 
 
+def test_jobs_resume_and_read_a_folder_of_files(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="cohortkit-folder-")
+    tables = Tables(spark, sf0001)
+    tables.concept_set.write.parquet(f"{folder}/concept_set.parquet")
+    rows = tables.condition_events.repartition(2)
+    rows.where("loaded_at < '2022-01-15'").write.parquet(f"{folder}/condition_events.parquet")
+    jobs = [condition_updates.condition_features_stream,
+            lambda *x: condition_updates.condition_features_incremental(*x, unit="year")]
+    for job in jobs:
+        assert _same(job(spark, folder), features.condition_features_binary(spark, folder))
+    rows.where("loaded_at >= '2022-01-15'").write.mode("append").parquet(f"{folder}/condition_events.parquet")
+    for job in jobs:
+        assert _same(job(spark, folder), features.condition_features_binary(spark, folder))
+
+
 def test_stream_and_restart_from_checkpoint(spark, events, concept_set):
     src = tempfile.mkdtemp(prefix="cohortkit-src-")
     events.where(F.col("loaded_at") < F.lit(datetime(2021, 1, 3))).write.parquet(f"{src}/part-a")
