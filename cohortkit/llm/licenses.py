@@ -43,11 +43,11 @@ def license_matches(docs: DataFrame, templates: DataFrame, key: str = "doc_id",
         smallest, largest = 1, 0
     reach = (2 - least) / least  # how much larger the larger of two matching sets can be
 
-    whole = F.array(F.struct(F.lit(-1).alias("line_no"), F.col(text).alias("line")))
-    lines = F.transform(F.split(F.col(text), "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
-    passages = (docs.select(F.col(key).alias("doc"), F.explode(F.concat(lines, whole)).alias("p"))
-                .select("doc", "p.line_no", _words(F.col("p.line")).alias("words"))
-                .where((F.size("words") >= F.lit(smallest / reach)) & (F.size("words") > 0)))
+    lines = F.transform("lines", lambda words, i: F.struct(i.alias("line_no"), words.alias("words")))
+    whole = F.array(F.struct(F.lit(-1).alias("line_no"), F.flatten("lines").alias("words")))
+    passages = (docs.select(F.col(key).alias("doc"), F.transform(F.split(F.col(text), "\n"), _words).alias("lines"))
+                .select("doc", F.explode(F.concat(lines, whole)).alias("p")).select("doc", "p.*")
+             .where((F.size("words") >= F.lit(smallest / reach)) & (F.size("words") > 0)))
     sized = (passages.select("doc", "line_no", _bigrams(F.col("words")).alias("pairs"))
              .withColumn("size", F.size("pairs")).where(F.col("size").between(smallest / reach, largest * reach)))
     common = (sized.select("doc", "line_no", "size", F.explode("pairs").alias("pair")).join(known, "pair")
