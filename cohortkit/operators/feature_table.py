@@ -8,6 +8,8 @@ single row and enter later expressions as literals.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
+from math import isfinite
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,11 +50,20 @@ def long_features(df: DataFrame, keys: Sequence[str], features: Sequence[str],
 
 def variance_selection(df: DataFrame, features: Sequence[str],
                        threshold: float = VARIANCE_THRESHOLD) -> DataFrame:
-    """feature, method, model, population variance, selected (variance > threshold)."""
-    row = df.agg(*[F.var_pop(F.col(f).cast("double")).alias(f"v{i}") for i, f in enumerate(features)]).first()
-    rows = [(f, "Variance Threshold", "None", row[f"v{i}"],
-             1 if row[f"v{i}"] is not None and row[f"v{i}"] > threshold else 0)
-            for i, f in enumerate(features)]
+    """feature, method, model, population variance, selected (variance >= threshold).
+
+    The comparison is exact: n * sum(x^2) - sum(x)^2 against threshold * n^2,
+    in fractions, so that a variance equal to the threshold always counts.
+    """
+    values = [F.col(f).cast("double") for f in features]
+    row = df.agg(*[agg.alias(f"{name}{i}") for i, v in enumerate(values) for name, agg in (
+        ("v", F.var_pop(v)), ("n", F.count(v)), ("s", F.sum(v)), ("q", F.sum(v * v)))]).first()
+    rows = []
+    for i, f in enumerate(features):
+        n, total, squares = row[f"n{i}"], row[f"s{i}"], row[f"q{i}"]
+        reached = bool(n) and isfinite(squares) and (
+            n * Fraction(squares) - Fraction(total) ** 2 >= Fraction(str(threshold)) * n * n)
+        rows.append((f, "Variance Threshold", "None", row[f"v{i}"], int(reached)))
     return df.sparkSession.createDataFrame(
         rows, "feature string, method string, model string, variance double, selected int")
 
