@@ -52,10 +52,10 @@ def fractional_days(start: str | Column, stop: str | Column) -> Column:
 
 
 def whole_number(c: str | Column) -> Column:
-    """'1957' or '1957.0' to int 1957; null for null or any other text."""
+    """'1957' or '1957.0' to int 1957; null for null, any other text or a number too large."""
     s = col_(c)
     return F.when(s.rlike(WHOLE_NUMBER_PATTERN),
-                  F.regexp_extract(s, r"^(-?\d+)", 1).cast("int"))
+                  F.regexp_extract(s, r"^(-?\d+)", 1).try_cast("int"))
 
 
 def is_whole_number(c: str | Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.exprs import is_whole_number, whole_number
+from cohortkit.functions.exprs import whole_number
 from cohortkit.operators.joins import broadcast_if_small
 from cohortkit.operators.profile import null_profile as null_profile_of
 from cohortkit.operators.profile import schema_profile as schema_profile_of
@@ -185,7 +185,7 @@ def person_first_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_person(person: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed persons, quarantined rows with a reason)."""
     yob = F.col("year_of_birth")
-    bad_cond = yob.isNotNull() & ~is_whole_number(yob)
+    bad_cond = yob.isNotNull() & whole_number(yob).isNull()
     good = person.where(~bad_cond).select(
         "person_id", whole_number(yob).alias("birth_year"),
         F.when(F.col("is_age_90_or_older") == "true", F.lit(True))
