@@ -38,11 +38,8 @@ def hash_key(c: str | Column, seed: str) -> Column:
 def parse_record_time(c: str | Column) -> Column:
     """'YYYY-MM-DD' (midnight) or 'YYYY-MM-DDTHH:MM:SSZ' to timestamp_ntz; else null."""
     s = col_(c)
-    day = F.try_to_timestamp(s, F.lit("yyyy-MM-dd"))
-    full = F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))
-    ts = (F.when(s.rlike(DATE_PATTERN), day)
-          .when(s.rlike(DATETIME_Z_PATTERN), full))
-    return ts.cast("timestamp_ntz")
+    wall_time = F.substring(s, 1, len("YYYY-MM-DDTHH:MM:SS"))  # without the Z, so no session zone plays a part
+    return F.when(s.rlike(DATE_PATTERN) | s.rlike(DATETIME_Z_PATTERN), wall_time.try_cast("timestamp_ntz"))
 
 
 def fractional_days(start: str | Column, stop: str | Column) -> Column:

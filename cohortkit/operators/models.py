@@ -8,7 +8,6 @@ coefficients, so scoring stays inside generated code.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,21 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VEC = "features_vec"
-# Rows per partition of a model's training input. Iterative fits run one job
-# per iteration, and every partition adds a task to each; small inputs are
-# packed into few partitions, large ones keep one partition per this many rows.
-ROWS_PER_PARTITION = 500_000
-
-
-def fit_frame(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Cached training input with a partition count sized to its row count."""
-    n = df.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    sized = df.coalesce(parts) if parts < current else df
-    return sized.cache()
-
-
 def assemble(df: DataFrame, features: Sequence[str], out: str = VEC) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="keep").transform(
         df.withColumns({f: F.col(f).cast("double") for f in features}))
@@ -57,7 +41,7 @@ def ridge_scores(train: DataFrame, features: Sequence[str], label: str, classes:
     column expression}.
     """
     n = train.count()
-    data = fit_frame(assemble(train, features))
+    data = assemble(train, features).cache()
     out = {}
     for c in classes:
         target = F.when(F.col(label) == F.lit(c), F.lit(1.0)).otherwise(F.lit(-1.0))
@@ -65,6 +49,7 @@ def ridge_scores(train: DataFrame, features: Sequence[str], label: str, classes:
                               elasticNetParam=0.0, standardization=False, solver="normal")
         m = lr.fit(data.withColumn("_y", target))
         out[c] = linear_score(m.coefficients.toArray(), m.intercept, features)
+    data.unpersist()
     return out
 
 

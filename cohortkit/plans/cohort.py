@@ -254,10 +254,12 @@ def persons_missing_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_holdout_column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns present on only one of the training and hold-out demographic tables."""
-    t = Tables(spark, data_dir)
-    train_cols = demographics_train(t.person, t.person_outcome).columns
-    hold_cols = demographics_holdout(t.person).columns
-    rows = ([(c, "train_only") for c in train_cols if c not in hold_cols]
-            + [(c, "holdout_only") for c in hold_cols if c not in train_cols])
-    return spark.createDataFrame(rows, "column_name string, side string")
+    """Columns present on only one of the stored training and hold-out demographic tables."""
+    return column_diff(demographic_features_train(spark, data_dir), demographic_features_holdout(spark, data_dir))
+
+
+def column_diff(train: DataFrame, holdout: DataFrame) -> DataFrame:
+    """(column_name, side) of the columns that only one of two tables has."""
+    rows = ([(c, "train_only") for c in train.columns if c not in holdout.columns]
+            + [(c, "holdout_only") for c in holdout.columns if c not in train.columns])
+    return train.sparkSession.createDataFrame(rows, "column_name string, side string")

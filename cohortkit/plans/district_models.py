@@ -28,7 +28,7 @@ from cohortkit.functions.exprs import hash_key
 from cohortkit.operators import metrics as M
 from cohortkit.operators.feature_table import feature_moments, standardized_columns
 from cohortkit.operators.knn import approximate_neighbours, exact_neighbours, vote
-from cohortkit.operators.models import VEC, argmax_class, assemble, fit_frame, parallel_map, ridge_scores
+from cohortkit.operators.models import VEC, argmax_class, assemble, parallel_map, ridge_scores
 from cohortkit.operators.split import TEST, TRAIN, hash_split
 from cohortkit.plans.district import with_labels
 from cohortkit.sources.tables import Tables
@@ -93,8 +93,9 @@ def svm_margins(train: DataFrame, score: DataFrame, feats: list[str], c: float)
     """
     n = train.count()
     svc = LinearSVC(featuresCol=VEC, labelCol="_y", regParam=1.0 / (c * max(n, 1)), maxIter=50, tol=1e-4)
-    model = OneVsRest(classifier=svc, featuresCol=VEC, labelCol="_y", parallelism=len(CLASSES)).fit(
-        fit_frame(assemble(_index_label(train), feats)))
+    rows = assemble(_index_label(train), feats).cache()
+    model = OneVsRest(classifier=svc, featuresCol=VEC, labelCol="_y", parallelism=len(CLASSES)).fit(rows)
+    rows.unpersist()
     out = model.transform(assemble(score, feats))
     arr = vector_to_array("rawPrediction")
     return out.select(*score.columns, *[arr[i].alias(f"margin_{CLASS_NAMES[cl]}") for i, cl in enumerate(CLASSES)])
@@ -233,7 +234,9 @@ def _family_scores(family: str, params: dict, train: DataFrame, score: DataFrame
             gbt = GBTClassifier(featuresCol=VEC, labelCol="_y", maxIter=params["iters"],
                                 maxDepth=params["depth"], seed=42)
             est = OneVsRest(classifier=gbt, featuresCol=VEC, labelCol="_y", parallelism=len(CLASSES))
-        model = est.fit(fit_frame(assemble(_index_label(train), feats)))
+        rows = assemble(_index_label(train), feats).cache()
+        model = est.fit(rows)
+        rows.unpersist()
         scored = model.transform(assemble(score, feats))
         arr = vector_to_array("_p" if family == "Random Forest" else "rawPrediction")
         out = scored.select(*score.columns, *[arr[i].alias(f"s_{CLASS_NAMES[c]}") for i, c in enumerate(CLASSES)])

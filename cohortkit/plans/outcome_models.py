@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators.feature_table import feature_moments, standardized_columns
-from cohortkit.operators.models import VEC, assemble, fit_frame, parallel_map
+from cohortkit.operators.models import VEC, assemble, parallel_map
 from cohortkit.operators.split import TEST, TRAIN, hash_split
 from cohortkit.plans.cohort import (
     LABEL,
@@ -83,6 +83,12 @@ _MULTICLASS = {"accuracy": "accuracy", "weighted_precision": "weightedPrecision"
 
 # ------------------------------------------------------------------ inputs
 
+def saved_training_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The diagnosis feature table, written once so that no fit goes back to the event tables."""
+    table, names = training_table(spark, data_dir)
+    return store(table, "model_training_table"), names
+
+
 def indexed(train: DataFrame, frames: Sequence[DataFrame], features: Sequence[str]) -> list[DataFrame]:
     """Assemble the features and mark those with at most MAX_CATEGORIES
     distinct training values as categorical; the same indexing is applied
@@ -134,17 +140,18 @@ def tune(spark: SparkSession, table: DataFrame, features: Sequence[str], family:
     fit_rows, val_rows = inner.where(F.col("split") == TRAIN), inner.where(F.col("split") == TEST)
 
     fit_rows, val_rows = indexed(fit_rows, [fit_rows, val_rows], features)
-    fit_rows = fit_frame(fit_rows)
+    fit_rows, val_rows = fit_rows.cache(), val_rows.cache()
     aucs = parallel_map(lambda p: validation_auc(family, p, fit_rows, val_rows), grid)
     best = grid[int(np.nanargmax(np.where(np.isnan(aucs), -np.inf, aucs)))]
     fit_rows.unpersist()
+    val_rows.unpersist()
 
     train_i, test_i = indexed(train, [train, test], features)
-    train_i = fit_frame(train_i)
+    train_i = train_i.cache()
     baseline = ESTIMATORS[family]({}).fit(train_i).transform(test_i)
     tuned_model = ESTIMATORS[family](best).fit(train_i)
     tuned = tuned_model.transform(test_i)
-    all_i = fit_frame(indexed(data, [data], features)[0])
+    all_i = indexed(data, [data], features)[0].cache()
     tuned_all = ESTIMATORS[family](best).fit(all_i).transform(all_i)
 
     rows = []
@@ -174,7 +181,7 @@ def _category_code(family: str, name: str, value) -> int:
 
 
 def _tune_diagnosis(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    table, names = training_table(spark, data_dir)
+    table, names = saved_training_table(spark, data_dir)
     return tune(spark, table, names, family)[0]
 
 
@@ -222,19 +229,20 @@ def fit_and_score(family: str, params: dict, train: DataFrame, score: DataFrame,
     exactly when the class-1 probability exceeds 0.5."""
     train = with_target(train)
     train_i, score_i = indexed(train, [train, score], features)
-    model = ESTIMATORS[family](params).fit(fit_frame(train_i))
-    p = positive_probability(model.transform(score_i))
-    out = model.transform(score_i).select("person_id", p.alias("probability"))
+    train_i = train_i.cache()
+    scored = ESTIMATORS[family](params).fit(train_i).transform(score_i)
+    train_i.unpersist()
+    out = scored.select("person_id", positive_probability(scored).alias("probability"))
     return out.select("person_id", (F.col("probability") > 0.5).cast("int").alias("prediction"), "probability")
 
 
-def score_holdout_with(spark: SparkSession, data_dir: str, params: DataFrame) -> DataFrame:
+def score_holdout_with(spark: SparkSession, data_dir: str, params: DataFrame, train: DataFrame,
+                       names: Sequence[str]) -> DataFrame:
     """Fit the model described by best-parameter rows (model, param, value)
     on all labelled training rows and score every hold-out person."""
     rows = params.collect()
     family = rows[0]["model"]
     best = {r["param"]: _parse_param(r["value"]) for r in rows}
-    train, names = training_table(spark, data_dir)
     holdout = one_row_per_holdout_person(holdout_dem_or_dia_features_wide(spark, data_dir, tag_source=True))
     out = fit_and_score(family, best, train, holdout, names)
     return store(out, f"holdout_scores_{family}")
@@ -243,9 +251,9 @@ def score_holdout_with(spark: SparkSession, data_dir: str, params: DataFrame) ->
 def score_with_best_params(spark: SparkSession, data_dir: str, family: str = "random_forest") -> DataFrame:
     """Tune `family` (which writes its best-parameter table), read that table
     back and score the hold-out cohort with a model fitted on it."""
-    table, names = training_table(spark, data_dir)
+    table, names = saved_training_table(spark, data_dir)
     _, params, _ = tune(spark, table, names, family)
-    return score_holdout_with(spark, data_dir, params).select("person_id", "prediction", "probability")
+    return score_holdout_with(spark, data_dir, params, table, names).select("person_id", "prediction", "probability")
 
 
 FINAL_FOREST = {"numTrees": 50, "maxDepth": 20, "impurity": "gini", "minInstancesPerNode": 1}
@@ -256,12 +264,13 @@ def final_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     every hold-out person; validation metrics on a 20 % held-back part are
     written as a side report."""
     names = assembled_names(Tables(spark, data_dir).concept_set)
-    train = dem_or_dia_features_wide(spark, data_dir)
+    train = store(dem_or_dia_features_wide(spark, data_dir), "final_model_training_table")
     parts = with_target(hash_split(train, "person_id", SPLIT_SEED))
     fit_part, held = parts.where(F.col("split") == TRAIN), parts.where(F.col("split") == TEST)
     fit_i, held_i = indexed(fit_part, [fit_part, held], names)
-    val = ESTIMATORS["random_forest"](FINAL_FOREST).fit(fit_frame(fit_i)).transform(held_i)
-    metrics = evaluate(val)
+    fit_i = fit_i.cache()
+    metrics = evaluate(ESTIMATORS["random_forest"](FINAL_FOREST).fit(fit_i).transform(held_i))
+    fit_i.unpersist()
     store_side(spark.createDataFrame(list(metrics.items()), "metric string, value double"),
                "final_model_validation")
 
@@ -283,7 +292,7 @@ def lasso_scores(table: DataFrame, features: Sequence[str], c: float = 0.1) -> D
     moments = feature_moments(train, features)
     z = train.select(Y, *[F.coalesce(col, F.lit(0.0)).alias(f)
                           for col, f in zip(standardized_columns(features, moments), features)])
-    data = fit_frame(assemble(z, features))
+    data = assemble(z, features).cache()
     n = data.count()
     model = LogisticRegression(featuresCol=VEC, labelCol=Y, family="binomial", elasticNetParam=1.0,
                                regParam=1.0 / (c * max(n, 1)), standardization=False, maxIter=500).fit(data)
@@ -299,7 +308,9 @@ def forest_importance_scores(table: DataFrame, features: Sequence[str], trees: i
     spark = table.sparkSession
     train = with_target(hash_split(table, "person_id", SPLIT_SEED)).where(F.col("split") == TRAIN)
     (train_i,) = indexed(train, [train], features)
-    model = RandomForestClassifier(featuresCol=IDX, labelCol=Y, numTrees=trees, seed=42).fit(fit_frame(train_i))
+    train_i = train_i.cache()
+    model = RandomForestClassifier(featuresCol=IDX, labelCol=Y, numTrees=trees, seed=42).fit(train_i)
+    train_i.unpersist()
     imp = model.featureImportances.toArray()
     med = float(np.median(imp)) if len(imp) else 0.0
     rows = [(f, "Feature Importance", "Random Forest", float(s), int(s > med)) for f, s in zip(features, imp)]
@@ -308,11 +319,11 @@ def forest_importance_scores(table: DataFrame, features: Sequence[str], trees: i
 
 def lasso_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features with a non-zero L1 logistic coefficient (C = 0.1)."""
-    table, names = training_table(spark, data_dir)
+    table, names = saved_training_table(spark, data_dir)
     return lasso_scores(table, names)
 
 
 def forest_importance_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features whose random-forest importance is above the median."""
-    table, names = training_table(spark, data_dir)
+    table, names = saved_training_table(spark, data_dir)
     return forest_importance_scores(table, names)

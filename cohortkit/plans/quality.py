@@ -13,7 +13,7 @@ from cohortkit.operators.ranking import global_positions
 from cohortkit.plans.features import condition_features, distinct_occurrences
 from cohortkit.session import fresh_run_path
 from cohortkit.sources.sinks import store, store_side
-from cohortkit.sources.tables import Tables, read_table
+from cohortkit.sources.tables import Tables, read_as_stored, read_table
 
 # Columns checked per event table: (id, concept id, concept name, duration).
 EVENT_TABLES = {
@@ -72,12 +72,12 @@ def event_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_profile(spark: SparkSession, data_dir: str, table: str = "person") -> DataFrame:
     """Column name, position, type and non-null count of any input table."""
-    return schema_profile_of(read_table(spark, data_dir, table))
+    return schema_profile_of(read_as_stored(spark, data_dir, table))
 
 
 def null_profile(spark: SparkSession, data_dir: str, table: str = "person") -> DataFrame:
     """Null (and NaN) count and share per column of any input table."""
-    return null_profile_of(read_table(spark, data_dir, table))
+    return null_profile_of(read_as_stored(spark, data_dir, table))
 
 
 def vocabulary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,13 +210,19 @@ def string_index_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("person_id", "rows", "index")
 
 
-def export_csv(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` as header CSV files (no row index) into a fresh folder and
-    read them back with the original schema."""
+def export_csv(df: DataFrame, name: str, separator: str = ",") -> DataFrame:
+    r"""Write `df` as header CSV files (no row index) into a fresh folder and
+    read them back with the original schema.
+
+    Outer spaces, quotes, line breaks and empty texts survive. Nulls are
+    written as \N, so a text of just these two characters reads as null.
+    """
     spark = df.sparkSession
     path = fresh_run_path(spark, f"{name}_csv")
-    df.write.mode("errorifexists").option("header", True).csv(path)
-    return spark.read.option("header", True).schema(df.schema).csv(path)
+    form = {"header": True, "sep": separator, "escape": '"', "nullValue": r"\N", "emptyValue": "",
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("errorifexists").options(**form, quoteAll=True).csv(path)
+    return spark.read.options(**form, multiLine=True).schema(df.schema).csv(path)
 
 
 def feature_table_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Declared schemas and readers for the project's input tables.
 
-Every table is read with its declared schema, so a drifted file fails loudly
-instead of silently changing types, and only the columns a plan selects are
-read from parquet (column pruning and filter push-down reach the scan).
+Every table is read with its declared schema. A file that lacks a declared
+column is refused: its values would otherwise read as null. Only the columns a
+plan selects are read from parquet (column pruning and filter push-down reach
+the scan).
 """
 
 from __future__ import annotations
@@ -68,10 +69,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table of `data_dir`; project tables use their declared schema."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    stored = read_as_stored(spark, data_dir, name)
+    if name not in SCHEMAS:
+        return stored
+    declared = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    missing = sorted(set(declared.columns) - set(stored.columns))
+    if missing:
+        raise ValueError(f"{table_path(data_dir, name)} lacks the columns {', '.join(missing)}")
+    return declared
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one input table with the columns and types that its files have."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 class Tables:
