@@ -65,9 +65,9 @@ def decimal_value(c: str | Column) -> Column:
     return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
 
 
-def flag(cond: Column) -> Column:
+def flag(cond: str | Column) -> Column:
     """0/1 int flag; a null condition gives 0."""
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+    return F.when(col_(cond), F.lit(1)).otherwise(F.lit(0))
 
 
 def equals_flag(c: str | Column, value) -> Column:

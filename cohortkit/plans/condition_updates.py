@@ -11,9 +11,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.session import output_root
-from cohortkit.sources.tables import Tables, table_path
+from cohortkit.sources.tables import Tables, read_table, table_path
 from cohortkit.streaming.condition_features import current_table, merge_batches, start_stream
 
 
@@ -25,15 +26,33 @@ def condition_features_incremental(spark: SparkSession, data_dir: str, unit: str
 
 
 def condition_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the condition records as a file stream, one file per trigger, and
-    merge every micro-batch; returns the table once all available input has
-    been processed. The table may be one file or a folder of files."""
-    t = Tables(spark, data_dir)
-    path = table_path(data_dir, "condition_events")
-    events = (spark.readStream.schema(t.condition_events.schema).option("maxFilesPerTrigger", 1)
-              .parquet(f"{path[:-1]}[{path[-1]}]"))  # a stream takes a single file only as a pattern
-    root = _home(spark, "stream", data_dir)
-    start_stream(events, t.concept_set, root, f"{root}/_checkpoint").awaitTermination()
+    """Read the condition records as a file stream and merge every micro-batch;
+    returns the table once all available input has been processed."""
+    return _merge_stream(spark, data_dir, _record_stream(spark, data_dir, "condition_events"), "stream")
+
+
+def condition_features_stream_late(spark: SparkSession, data_dir: str, max_days: int = 400) -> DataFrame:
+    """The same table from the stream of slow sources, without the records
+    loaded more than `max_days` days after midnight of their start date.
+
+    Lateness is a record's own, so a plain filter decides it: unlike a
+    watermark it does not depend on what arrived before.
+    """
+    deadline = F.col("condition_start_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(max_days))
+    records = _record_stream(spark, data_dir, "condition_deliveries").where(F.col("loaded_at") <= deadline)
+    return _merge_stream(spark, data_dir, records, f"stream_{max_days}_days")
+
+
+def _record_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table as a stream, one file per trigger. It may be one file or a folder of files."""
+    path = table_path(data_dir, table)
+    return (spark.readStream.schema(read_table(spark, data_dir, table).schema).option("maxFilesPerTrigger", 1)
+            .parquet(f"{path[:-1]}[{path[-1]}]"))  # a stream takes a single file only as a pattern
+
+
+def _merge_stream(spark: SparkSession, data_dir: str, records: DataFrame, kind: str) -> DataFrame:
+    root = _home(spark, kind, data_dir)
+    start_stream(records, Tables(spark, data_dir).concept_set, root, f"{root}/_checkpoint").awaitTermination()
     return current_table(spark, root)
 
 

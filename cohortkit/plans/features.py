@@ -17,10 +17,10 @@ from cohortkit.sources.tables import Tables
 LABEL = "pasc_code_after_four_weeks"
 
 
-def distinct_occurrences(events: DataFrame, id_col: str) -> DataFrame:
-    """One row per event id. Rows sharing an id are exact copies (repeated
-    deliveries), so keeping any one of them is deterministic."""
-    return events.dropDuplicates([id_col])
+def distinct_occurrences(events: DataFrame) -> DataFrame:
+    """One row per event. Repeated deliveries are exact copies, so whole rows
+    are compared: a hash aggregate, where keeping one row per id would sort."""
+    return events.distinct()
 
 
 # ---------------------------------------------------------------- conditions
@@ -32,7 +32,7 @@ def condition_features(conditions: DataFrame, concept_set: DataFrame, how: str)
     events = conditions.select("person_id", "condition_occurrence_id",
                                "condition_concept_name", "condition_duration")
     if how == "sum":
-        events = distinct_occurrences(events, "condition_occurrence_id")
+        events = distinct_occurrences(events)
     return concept_pivot(events, "person_id", "condition_concept_name",
                          set_map(concept_set, "Condition", by="name"), names,
                          value=None if how == "binary" else "condition_duration",
@@ -66,8 +66,7 @@ def condition_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     events = distinct_occurrences(
         t.condition_events.select("condition_occurrence_id", "person_id", "condition_concept_name",
-                                  "condition_occurrence_count", "visit_occurrence_id"),
-        "condition_occurrence_id")
+                                  "condition_occurrence_count", "visit_occurrence_id"))
     return (events.where(F.col("condition_concept_name").isNotNull())
             .groupBy("person_id", "condition_concept_name")
             .agg(F.count("condition_occurrence_count").alias("event_rows"),

@@ -70,6 +70,41 @@ def event_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def audit_sets(entries: DataFrame, concept: DataFrame, names: DataFrame) -> DataFrame:
+    """What each concept set entry finds: in the vocabulary, in other sets, and in the records.
+
+    `names` has (domain_id, recorded, records): how many records have a name.
+    """
+    entries = entries.select("domain_id", "set_name", "concept_name").distinct()
+    known = concept.select("domain_id", "concept_name").distinct().withColumn("_known", F.lit(True))
+    sets = entries.groupBy("domain_id", "concept_name").agg(F.count(F.lit(1)).alias("_sets"))
+    found = (entries.select("domain_id", "concept_name").distinct().withColumn("_plain", F.lower(F.trim("concept_name")))
+             .join(names.withColumn("_plain", F.lower(F.trim("recorded"))), ["domain_id", "_plain"])
+             .groupBy("domain_id", "concept_name")
+             .agg(F.sum(F.when(F.col("recorded") == F.col("concept_name"), F.col("records"))).alias("_exact"),
+                  F.sum(F.when(F.col("recorded") != F.col("concept_name"), F.col("records"))).alias("_missed")))
+    keys = ["domain_id", "concept_name"]
+    return entries.join(known, keys, "left").join(sets, keys, "left").join(found, keys, "left").select(
+        "domain_id", "set_name", "concept_name", F.coalesce("_known", F.lit(False)).alias("in_vocabulary"),
+        F.coalesce(F.col("_sets") - 1, F.lit(0)).cast("int").alias("other_sets"),
+        F.coalesce("_exact", F.lit(0)).alias("records"), F.coalesce("_missed", F.lit(0)).alias("missed_records"))
+
+
+def concept_set_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condition and drug set entries that match nothing, lie in several sets,
+    or miss records whose name is only spelt differently."""
+    t = Tables(spark, data_dir)
+
+    def recorded(table: str, domain: str) -> DataFrame:
+        id_col, _, name_col, _ = EVENT_TABLES[table]
+        return (read_table(spark, data_dir, table).where(F.col(name_col).isNotNull()).select(id_col, name_col).distinct()
+                .groupBy(F.lit(domain).alias("domain_id"), F.col(name_col).alias("recorded"))
+                .agg(F.count(F.lit(1)).alias("records")))
+
+    names = recorded("condition_events", "Condition").unionByName(recorded("drug_exposure", "Drug"))
+    return audit_sets(t.concept_set.where(F.col("domain_id").isin("Condition", "Drug")), t.concept, names)
+
+
 def schema_profile(spark: SparkSession, data_dir: str, table: str = "person") -> DataFrame:
     """Column name, position, type and non-null count of any input table."""
     return schema_profile_of(read_as_stored(spark, data_dir, table))
@@ -97,15 +132,14 @@ def vocabulary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condition records with repeated deliveries removed (one row per occurrence)."""
     ev = Tables(spark, data_dir).condition_events
-    return store(distinct_occurrences(ev, "condition_occurrence_id"), "condition_events_deduplicated")
+    return store(distinct_occurrences(ev), "condition_events_deduplicated")
 
 
 def concept_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and distinct persons per condition name, ranked most frequent first."""
     ev = distinct_occurrences(
         Tables(spark, data_dir).condition_events.select(
-            "condition_occurrence_id", "person_id", "condition_concept_name"),
-        "condition_occurrence_id")
+            "condition_occurrence_id", "person_id", "condition_concept_name"))
     counts = ev.groupBy("condition_concept_name").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("person_id").alias("persons"))
     ranked = global_positions(
@@ -126,8 +160,7 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     (rank error at most n / accuracy), with the exact count."""
     ev = distinct_occurrences(
         Tables(spark, data_dir).condition_events.select(
-            "condition_occurrence_id", "condition_concept_id", "condition_duration"),
-        "condition_occurrence_id").where(F.col("condition_duration").isNotNull())
+            "condition_occurrence_id", "condition_concept_id", "condition_duration")).where(F.col("condition_duration").isNotNull())
     q = F.percentile_approx("condition_duration", [0.25, 0.5, 0.75, 0.9], accuracy)
     agg = ev.groupBy("condition_concept_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("condition_concept_id", "n",
@@ -136,7 +169,7 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 
 def condition_duration_by_partner(spark: SparkSession, data_dir: str, late_days: int = 30) -> DataFrame:
     """Records, persons, mean/max duration and late-load share per data partner."""
-    ev = distinct_occurrences(Tables(spark, data_dir).condition_events, "condition_occurrence_id")
+    ev = distinct_occurrences(Tables(spark, data_dir).condition_events)
     due = F.col("condition_start_date").cast("timestamp_ntz") + F.make_interval(days=F.lit(late_days))
     return ev.groupBy("data_partner_id").agg(
         F.count(F.lit(1)).alias("records"),
@@ -148,7 +181,7 @@ def condition_duration_by_partner(spark: SparkSession, data_dir: str, late_days:
 
 def person_condition_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """First/last condition date, span, occurrences, distinct concepts and visits per person."""
-    ev = distinct_occurrences(Tables(spark, data_dir).condition_events, "condition_occurrence_id")
+    ev = distinct_occurrences(Tables(spark, data_dir).condition_events)
     agg = ev.groupBy("person_id").agg(
         F.min("condition_start_date").alias("first_date"),
         F.greatest(F.max("condition_start_date"), F.max("condition_end_date")).alias("last_date"),
@@ -166,7 +199,7 @@ def person_first_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Two combinable aggregates: per (person, day), then per person.
     """
-    ev = distinct_occurrences(Tables(spark, data_dir).condition_events, "condition_occurrence_id")
+    ev = distinct_occurrences(Tables(spark, data_dir).condition_events)
     per_day = ev.groupBy("person_id", "condition_start_date").agg(
         F.count(F.lit(1)).alias("rows_on_day"),
         F.min(F.struct("condition_occurrence_id", "condition_concept_id", "condition_concept_name",

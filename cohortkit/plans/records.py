@@ -7,7 +7,7 @@ repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.exprs import (
@@ -67,6 +67,39 @@ def record_conditions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(good, "record_conditions_parsed")
 
 
+def vocabulary_events(parsed: DataFrame, concept: DataFrame) -> DataFrame:
+    """Parsed condition records as condition events with vocabulary concepts.
+
+    A description matches a condition concept by name, whatever its letter
+    case, outer spaces and closing remark in brackets: 'Cough (finding)' is
+    'Cough'. Descriptions are matched once each, so a frequent one is no hot key.
+    """
+    def name(text: Column) -> Column:
+        return F.lower(F.trim(text))
+
+    text = F.trim("DESCRIPTION")
+    plain = F.when(text.endswith(")"), F.regexp_replace(text, r"\([^(]*$", "")).otherwise(text)
+    vocabulary = (concept.where(F.col("domain_id") == "Condition").groupBy(name(F.col("concept_name")).alias("_name"))
+                  .agg(F.min(F.struct("concept_id", "concept_name")).alias("_concept")))
+    described = (parsed.select("DESCRIPTION").distinct().withColumn("_name", name(plain))
+                 .join(vocabulary, "_name").select("DESCRIPTION", "_concept"))
+    start, end = F.col("start_ts").cast("date"), F.col("stop_ts").cast("date")
+    return parsed.join(described, "DESCRIPTION", "left").select(
+        F.col("PATIENT").alias("person_id"), F.col("ENCOUNTER").alias("visit_id"),
+        F.coalesce("_concept.concept_id", F.lit("0")).alias("condition_concept_id"),
+        F.coalesce("_concept.concept_name", F.lit("No matching concept")).alias("condition_concept_name"),
+        start.alias("condition_start_date"), end.alias("condition_end_date"),
+        F.datediff(end, start).alias("condition_duration"), F.col("CODE").alias("source_code"))
+
+
+def record_conditions_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condition records in the form that the cohort feature jobs read; each record once."""
+    t = Tables(spark, data_dir)
+    good, bad = ingest_conditions(t.record_conditions.distinct())
+    store_side(bad, "record_events_quarantine")
+    return store(vocabulary_events(good, t.concept), "record_condition_events")
+
+
 def patient_flags(patients: DataFrame) -> DataFrame:
     """Cumulative age flags and inverted category flags per record patient."""
     age = F.lit(REFERENCE_YEAR) - F.substring("BIRTHDATE", 1, 4).try_cast("int")

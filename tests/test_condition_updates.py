@@ -84,6 +84,16 @@ def test_jobs_resume_and_read_a_folder_of_files(spark, sf0001):
         assert _same(job(spark, folder), features.condition_features_binary(spark, folder))
 
 
+def test_stream_drops_records_loaded_too_late(spark, sf0001):
+    tables = Tables(spark, sf0001)
+    in_time = tables.condition_deliveries.where(
+        "loaded_at <= cast(condition_start_date as timestamp_ntz) + interval 400 days")
+    expected = condition_features(in_time, tables.concept_set, "binary")
+    for _ in range(2):  # the second call starts from the first one's checkpoint
+        assert _same(condition_updates.condition_features_stream_late(spark, sf0001), expected)
+    assert in_time.count() < tables.condition_deliveries.count()
+
+
 def test_stream_and_restart_from_checkpoint(spark, events, concept_set):
     src = tempfile.mkdtemp(prefix="cohortkit-src-")
     events.where(F.col("loaded_at") < F.lit(datetime(2021, 1, 3))).write.parquet(f"{src}/part-a")
