@@ -43,6 +43,7 @@ LEADERS = 64  # documents that newcomers of a gathering are compared with
 GATHERING = 2000  # documents per gathering; larger ones are dealt out
 BLOCK = 500  # sets per block when groups are compared
 SLICE = 4096  # tokens per step of a comparison of blocks
+MARKS = 4096  # classes of posted tokens, by which sets without a common token are told apart
 PERCENT = 100
 
 
@@ -206,28 +207,32 @@ def _links_between(sets: DataFrame, groups: DataFrame, percent: int) -> DataFram
     Sets are compared block against block: a block is a part of one group, or
     ungrouped sets with the same most frequent posted token, so that sets near
     a large group are few blocks. Two blocks are compared once if any posted
-    token occurs in both, however many do.
+    token occurs in both, however many do. Only those sets are sent to a
+    comparison that have such a token themselves, as far as its class tells.
     """
+    mark = F.pmod("token", F.lit(MARKS)).cast("int")
     posts = stored(_posted(sets, _needs_by_size(sets, percent), percent), "shingle-posts")
-    homes = (posts.groupBy("set_id").agg(F.max(F.struct("count", "token")).alias("top"))
+    homes = (posts.groupBy("set_id").agg(F.max(F.struct("count", "token")).alias("top"),
+                                         F.collect_set(mark).alias("marks"))
              .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("place", F.coalesce("component", "top.token")))
     crowds = homes.groupBy("place").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
     blocks = stored(homes.join(crowds, "place").select(
-        "set_id", F.coalesce("component", "set_id").alias("group"), F.col("component").alias("of_group"),
+        "set_id", "marks", F.coalesce("component", "set_id").alias("group"), F.col("component").alias("of_group"),
         F.xxhash64("place", F.col("component").isNull(), F.pmod(F.xxhash64("set_id"), "parts")).alias("block")),
         "shingle-blocks")
     spots = posts.join(blocks, "set_id").select("token", "block", "of_group").distinct()
     left, right = (spots.select("token", F.col("block").alias(x), F.col("of_group").alias(f"group_{x}")) for x in "ab")
     meets = (left.join(right, "token")
              .where("a < b and not (group_a <=> group_b and group_a is not null) or a = b and group_a is null")
-             .select("a", "b").distinct())
-    filled = blocks.join(sets, "set_id").select("block", "set_id", "group", "tokens")
+             .groupBy("a", "b").agg(F.collect_set(mark).alias("shared")))
+    filled = blocks.join(sets, "set_id").select("block", "marks", "set_id", "group", "tokens")
     several = blocks.groupBy("block").count().where("count > 1").select("block")
     meets = stored(meets.join(several.withColumnRenamed("block", "a"), "a", "left_semi").where("a = b")
                    .unionByName(meets.where("a < b")), "shingle-meets")
-    sides = (meets.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
-             .join(filled, "block").withColumn("second", F.col("block") != F.col("a")))
+    sides = (meets.select("a", "b", "shared", F.explode(F.array_distinct(F.array("a", "b"))).alias("side"))
+             .join(filled, (F.col("side") == F.col("block")) & F.arrays_overlap("shared", "marks"))
+             .withColumn("second", F.col("block") != F.col("a")))
     return (sides.select("a", "b", "second", "set_id", "group", "tokens")
             .repartition("a", "b").sortWithinPartitions("a", "b", "second")
             .mapInArrow(_compare_blocks(percent), "a long, b long").distinct())
