@@ -186,11 +186,9 @@ def rbf_svm_probabilities(spark: SparkSession, data_dir: str, out_dims: int = 25
     d, feats = model_table(spark, data_dir)
     mapped, names = fourier_features(d, feats, ["district_id", "label_math", "split"], out_dims)
     mapped = mapped.withColumn("_cal", F.pmod(hash_key("district_id", "7"), F.lit(100)) < 25).cache()
-    train = mapped.where(F.col("split") == TRAIN)
-    fit_rows, cal_rows = train.where(~F.col("_cal")), train.where(F.col("_cal"))
-    test = mapped.where(F.col("split") == TEST)
-    cal = svm_margins(fit_rows, cal_rows, names, c)
-    scored = svm_margins(fit_rows, test, names, c)
+    to_fit = (F.col("split") == TRAIN) & ~F.col("_cal")
+    margins = svm_margins(mapped.where(to_fit), mapped.where(~to_fit), names, c)
+    cal, scored = margins.where(F.col("split") == TRAIN), margins.where(F.col("split") == TEST)
     probs = {}
     for cl in CLASSES:
         m = f"margin_{CLASS_NAMES[cl]}"
