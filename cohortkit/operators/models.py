@@ -1,9 +1,7 @@
 """Spark ML building blocks shared by the model jobs.
 
 Estimators are Spark ML's own (distributed fits, models broadcast for
-scoring). Linear models whose decision function is all we need (ridge
-scores, margins) are turned into plain column expressions from their
-coefficients, so scoring stays inside generated code.
+scoring).
 """
 
 from __future__ import annotations
@@ -12,47 +10,17 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VEC = "features_vec"
+
+
 def assemble(df: DataFrame, features: Sequence[str], out: str = VEC) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="keep").transform(
         df.withColumns({f: F.col(f).cast("double") for f in features}))
 
 
-def linear_score(coefs: Sequence[float], intercept: float, features: Sequence[str]) -> Column:
-    """intercept + sum(coef * x) as one expression."""
-    expr = F.lit(float(intercept))
-    for c, f in zip(coefs, features):
-        if c != 0.0:
-            expr = expr + F.lit(float(c)) * F.col(f).cast("double")
-    return expr
-
-
-def ridge_scores(train: DataFrame, features: Sequence[str], label: str, classes: Sequence,
-                 alpha: float = 1.0) -> dict:
-    """One-vs-rest ridge regression on +-1 targets per class.
-
-    The squared loss is summed, as in the usual ridge classifier, so Spark's
-    averaged objective gets regParam = alpha / n. Returns {class: score
-    column expression}.
-    """
-    n = train.count()
-    data = assemble(train, features).cache()
-    out = {}
-    for c in classes:
-        target = F.when(F.col(label) == F.lit(c), F.lit(1.0)).otherwise(F.lit(-1.0))
-        lr = LinearRegression(featuresCol=VEC, labelCol="_y", regParam=alpha / max(n, 1),
-                              elasticNetParam=0.0, standardization=False, solver="normal")
-        m = lr.fit(data.withColumn("_y", target))
-        out[c] = linear_score(m.coefficients.toArray(), m.intercept, features)
-    data.unpersist()
-    return out
-
-
 def argmax_class(scores: dict) -> Column:
     """Class whose score is largest (the first listed class wins ties)."""
     items = list(scores.items())
@@ -66,10 +34,6 @@ def argmax_class(scores: dict) -> Column:
     return expr
 
 
-def vector_item(col: str, i: int) -> Column:
-    return vector_to_array(F.col(col))[i]
-
-
 def parallel_map(fn, items, workers: int = 8) -> list:
     """Run independent Spark fits concurrently from driver threads (as Spark
     ML's own `parallelism` does); each fit is itself a distributed job."""

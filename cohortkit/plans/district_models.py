@@ -13,24 +13,20 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LinearSVC,
-    LogisticRegression,
-    OneVsRest,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.exprs import hash_key
 from cohortkit.operators import metrics as M
+from cohortkit.operators import task_models
 from cohortkit.operators.feature_table import feature_moments, standardized_columns
 from cohortkit.operators.knn import approximate_neighbours, exact_neighbours, vote
-from cohortkit.operators.models import VEC, argmax_class, assemble, parallel_map, ridge_scores
+from cohortkit.operators.models import VEC, argmax_class, assemble, parallel_map
 from cohortkit.operators.split import TEST, TRAIN, hash_split
 from cohortkit.plans.district import with_labels
+from cohortkit.sources.sinks import store
 from cohortkit.sources.tables import Tables
 
 CLASSES = [-1, 0, 1]
@@ -207,71 +203,71 @@ def rbf_svm_probabilities(spark: SparkSession, data_dir: str, out_dims: int = 25
 
 # ------------------------------------------------------------- leaderboard
 
-def _family_scores(family: str, params: dict, train: DataFrame, score: DataFrame, feats: list[str]) -> DataFrame:
-    """score rows + s_<class> columns (class scores) + prediction."""
-    if family == "Ridge":
-        sc = ridge_scores(train, feats, "label_math", CLASSES, params["alpha"])
-        out = score.select(*score.columns, *[s.alias(f"s_{CLASS_NAMES[c]}") for c, s in sc.items()])
-    elif family == "Linear SVM":
-        out = svm_margins(train, score, feats, params["C"])
-        out = out.select(*score.columns, *[F.col(f"margin_{CLASS_NAMES[c]}").alias(f"s_{CLASS_NAMES[c]}")
-                                           for c in CLASSES])
-    elif family == "KNN":
-        nn = exact_neighbours(train, score, "district_id", "label_math", feats, params["k"])
-        votes = nn.select("qid", *[
-            F.size(F.filter("nn", lambda x, cl=cl: x["rlabel"] == cl)).cast("double").alias(f"s_{CLASS_NAMES[cl]}")
-            for cl in CLASSES])
-        out = score.join(votes.withColumnRenamed("qid", "district_id"), "district_id")
-        pred = vote(nn).select(F.col("qid").alias("district_id"), F.col("prediction").cast("int"))
-        return out.join(pred, "district_id")
-    else:
-        if family == "Random Forest":
-            est = RandomForestClassifier(featuresCol=VEC, labelCol="_y", numTrees=params["trees"],
-                                         maxDepth=params["depth"], seed=42, probabilityCol="_p")
-        else:
-            gbt = GBTClassifier(featuresCol=VEC, labelCol="_y", maxIter=params["iters"],
-                                maxDepth=params["depth"], seed=42)
-            est = OneVsRest(classifier=gbt, featuresCol=VEC, labelCol="_y", parallelism=len(CLASSES))
-        rows = assemble(_index_label(train), feats).cache()
-        model = est.fit(rows)
-        rows.unpersist()
-        scored = model.transform(assemble(score, feats))
-        arr = vector_to_array("_p" if family == "Random Forest" else "rawPrediction")
-        out = scored.select(*score.columns, *[arr[i].alias(f"s_{CLASS_NAMES[c]}") for i, c in enumerate(CLASSES)])
-    return out.withColumn("prediction", argmax_class({c: F.col(f"s_{CLASS_NAMES[c]}") for c in CLASSES}))
-
-
 LEADERBOARD_GRID = {
     "Ridge": [{"alpha": a} for a in (0.1, 1.0, 10.0)],
-    "Linear SVM": [{"C": c} for c in (0.1, 1.0, 10.0)],
+    "Linear SVM": [{"c": c} for c in (0.1, 1.0, 10.0)],
     "KNN": [{"k": k} for k in (1, 3, 5, 7, 9, 11)],
     "Random Forest": [{"trees": t, "depth": d} for t in (50, 100) for d in (5, 10)],
     "Gradient Boosting": [{"iters": i, "depth": d} for i in (20,) for d in (3, 5)],
 }
+SCORES = [f"s_{CLASS_NAMES[c]}" for c in CLASSES]
+
+
+def class_scores(df: DataFrame, feats: list[str], model) -> DataFrame:
+    """district_id, label_math, a score per class and the prediction of a fitted model."""
+    def score(batches):
+        for pdf in batches:
+            s = model.scores(pdf[feats].to_numpy(float))
+            out = pdf[["district_id", "label_math"]].reset_index(drop=True)
+            yield out.assign(**dict(zip(SCORES, s.T)), prediction=np.array(CLASSES)[task_models.predicted(s)])
+
+    return df.select("district_id", "label_math", *feats).mapInPandas(
+        score, f"district_id long, label_math int, {', '.join(f'{s} double' for s in SCORES)}, prediction int")
 
 
-def cv_model_leaderboard(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
+def cv_model_leaderboard(spark: SparkSession, data_dir: str, grid: dict | None = None,
+                         fit_rows: int = 20_000) -> DataFrame:
     """10-fold grid search per model family; best point refitted and scored
-    on the test part; families ranked by MCC, then F1, then name."""
+    on the test part; families ranked by MCC, then F1, then name.
+
+    Models are fitted inside tasks, on at most `fit_rows` training districts;
+    every test district is scored.
+    """
     grid = grid or LEADERBOARD_GRID
     d, feats = model_table(spark, data_dir)
-    d = d.cache()
-    train, test = d.where(F.col("split") == TRAIN), d.where(F.col("split") == TEST)
-    tasks = [(fam, p) for fam, points in grid.items() for p in points]
-    accs = grid_cv(train, tasks, lambda t, a, b: _family_scores(t[0], t[1], a, b, feats))
+    d = store(d, "district_model_table")
+    sample = task_models.sample_rows(d.where(F.col("split") == TRAIN), "district_id", fit_rows)
+    x, fold = sample[feats].to_numpy(float), sample["fold"].to_numpy()
+    t = (sample["label_math"].to_numpy()[:, None] == CLASSES).astype(float)
+    data = spark.sparkContext.broadcast((x, t, fold))
+
+    def fold_score(task):
+        family, params, held = task
+        xs, ts, folds = data.value
+        model = task_models.FITS[family](xs[folds != held], ts[folds != held], **params)
+        return task_models.accuracy(model, xs[folds == held], ts[folds == held])
+
+    def refit(task):
+        return task_models.FITS[task[0]](*data.value[:2], **task[1])
+
+    points = [(family, params) for family, choices in grid.items() for params in choices]
+    folds = [int(f) for f in np.unique(fold)]
+    scores = np.reshape(task_models.run_in_tasks(spark, [(*p, f) for p in points for f in folds], fold_score),
+                        (len(points), len(folds))).mean(axis=1)
+    best = [max((i for i, p in enumerate(points) if p[0] == family), key=lambda i: (scores[i], -i)) for family in grid]
+    models = task_models.run_in_tasks(spark, [points[i] for i in best], refit)
+
     rows = []
-    for fam in grid:
-        cands = [(acc, i) for i, ((f, _), acc) in enumerate(zip(tasks, accs)) if f == fam]
-        best_params = tasks[max(cands, key=lambda x: (x[0], -x[1]))[1]][1]
-        scored = _family_scores(fam, best_params, train, test, feats)
+    for i, model in zip(best, models):
+        scored = class_scores(d.where(F.col("split") == TEST), feats, model).cache()
         conf = M.confusion_counts(scored, "label_math", "prediction")
         w = M.weighted_metrics(conf).first()
-        mcc = M.mcc(conf).first()["mcc"]
-        auc = M.ovr_auc(scored, "label_math", {c: f"s_{CLASS_NAMES[c]}" for c in CLASSES}).where(
-            F.col("class").isNull()).first()
-        rows.append((fam, w["accuracy"], w["weighted_precision"], w["weighted_recall"], w["weighted_f1"], mcc,
-                     auc["auc"] if auc else None, ", ".join(f"{k}={v}" for k, v in best_params.items())))
+        auc = M.ovr_auc(scored, "label_math", dict(zip(CLASSES, SCORES))).where(F.col("class").isNull()).first()
+        rows.append((points[i][0], w["accuracy"], w["weighted_precision"], w["weighted_recall"], w["weighted_f1"],
+                     M.mcc(conf).first()["mcc"], auc["auc"] if auc else None,
+                     ", ".join(f"{k}={v}" for k, v in points[i][1].items())))
+        scored.unpersist()
     ranked = sorted(rows, key=lambda r: (-(r[5] or 0.0), -(r[4] or 0.0), r[0]))
-    out = [r + (i + 1,) for i, r in enumerate(ranked)]
-    return spark.createDataFrame(out, "model string, accuracy double, precision double, recall double, "
-                                      "f1 double, mcc double, auc_ovr double, params string, rank int")
+    return spark.createDataFrame([r + (i + 1,) for i, r in enumerate(ranked)],
+                                 "model string, accuracy double, precision double, recall double, "
+                                 "f1 double, mcc double, auc_ovr double, params string, rank int")

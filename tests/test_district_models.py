@@ -45,3 +45,15 @@ def test_fourier_features_approximate_the_radial_kernel(spark):
         x = {1: (0.0, 0.0), 2: (0.1, 0.0), 3: (3.0, 3.0)}
         d2 = sum((u - v) ** 2 for u, v in zip(x[i], x[j]))
         assert abs(float(z[i] @ z[j]) - math.exp(-0.5 * d2)) < 0.06
+
+
+def test_leaderboard_ranks_five_families_with_metrics_in_range(spark, sf001):
+    grid = {family: points[:2] for family, points in dm.LEADERBOARD_GRID.items()}
+    rows = dm.cv_model_leaderboard(spark, sf001, grid).collect()
+    assert sorted(r["rank"] for r in rows) == [1, 2, 3, 4, 5]
+    assert {r.model for r in rows} == set(grid)
+    for r in rows:
+        assert all(0.0 <= v <= 1.0 for v in (r.accuracy, r.precision, r.recall, r.f1, r.auc_ovr))
+        assert -1.0 <= r.mcc <= 1.0
+    best_first = sorted(rows, key=lambda r: r["rank"])
+    assert [r.mcc for r in best_first] == sorted((r.mcc for r in rows), reverse=True)
