@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 
+from cohortkit.operators.knn import approximate_neighbours, exact_neighbours, vote
 from cohortkit.plans import district_models as dm
 
 
@@ -28,12 +29,25 @@ def test_rbf_probabilities_sum_to_one_and_pick_the_prediction(spark, sf001):
         assert p[r.prediction] == max(p.values())
 
 
-def test_approximate_knn_agrees_with_exact(spark, sf001):
-    exact = {r.district_id: r.prediction for r in dm.knn_exact_classify(spark, sf001).collect()}
-    approx = {r.district_id: r.prediction for r in dm.knn_approximate_classify(spark, sf001).collect()}
-    assert set(exact) == set(approx)
-    agree = np.mean([exact[k] == approx[k] for k in exact])
-    assert agree >= 0.9
+def test_approximate_knn_agrees_with_exact(spark, sf01):
+    d, feats = dm.model_table(spark, sf01)
+    d = d.cache()
+    train, test = d.where("split = 'train'"), d.where("split = 'test'")
+    args = train, test, "district_id", "label_math", feats, 3
+    exact, approx = exact_neighbours(*args).cache(), approximate_neighbours(*args).cache()
+    true, found = ({r.qid: {n.rid for n in r.nn} for r in nn.collect()} for nn in (exact, approx))
+    assert set(true) == set(found)
+    assert np.mean([len(true[q] & found[q]) / 3 for q in true]) >= 0.8
+    labels, guesses = ({r.qid: r.prediction for r in vote(nn).collect()} for nn in (exact, approx))
+    assert np.mean([labels[q] == guesses[q] for q in labels]) >= 0.9
+
+
+def test_exact_knn_is_the_same_in_small_blocks(spark):
+    # Made-up points on a line, some at equal distances.
+    points = spark.createDataFrame([(i, i % 3, float(i // 2)) for i in range(40)], "id long, label int, x double")
+    whole, cut = (exact_neighbours(points, points, "id", "label", ["x"], 3, rows).collect() for rows in (100, 7))
+    assert {r.qid: r.nn for r in whole} == {r.qid: r.nn for r in cut}
+    assert [n.rid for n in next(r for r in cut if r.qid == 10).nn] == [10, 11, 8]
 
 
 def test_fourier_features_approximate_the_radial_kernel(spark):
