@@ -327,3 +327,50 @@ def forest_importance_selection(spark: SparkSession, data_dir: str) -> DataFrame
     """Features whose random-forest importance is above the median."""
     table, names = saved_training_table(spark, data_dir)
     return forest_importance_scores(table, names)
+
+
+# ---------------------------------------------------------------- subgroups
+
+SUBGROUP_PREFIXES = ("age_", "gender_", "race_", "ethnicity_")
+
+
+def subgroup_metrics(scored: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """Per flag the quality of the scores (Y, probability_1) of the persons who have it.
+
+    A measure is null when no person is there to take it from. The area under
+    the ROC curve counts equal scores one half.
+    """
+    scored = scored.cache()
+    y, p = F.col(Y), F.col("probability_1")
+    aggs = []
+    for i, flag in enumerate(flags):
+        member = F.col(flag) == 1
+        hit = F.when(p > 0.5, 1.0).otherwise(0.0)
+        aggs += [F.count_if(member).alias(f"n{i}"), F.count_if(member & (y == 1)).alias(f"pos{i}"),
+                 F.avg(F.when(member, p)).alias(f"p{i}"), F.avg(F.when(member & (y == 1), hit)).alias(f"r{i}"),
+                 F.avg(F.when(member & (y == 0), hit)).alias(f"f{i}")]
+    row = scored.agg(*aggs).first()
+
+    def area(i: int) -> float | None:
+        if not 0 < row[f"pos{i}"] < row[f"n{i}"]:
+            return None
+        return BinaryClassificationEvaluator(labelCol=Y, rawPredictionCol="probability_1", numBins=0).evaluate(
+            scored.where(F.col(flags[i]) == 1))
+
+    areas = parallel_map(area, range(len(flags)))
+    scored.unpersist()
+    return scored.sparkSession.createDataFrame(
+        [(flag, *(row[f"{c}{i}"] for c in ("n", "pos", "p", "r", "f")), areas[i]) for i, flag in enumerate(flags)],
+        "subgroup string, persons long, positives long, mean_probability double, recall double, "
+        "false_positive_rate double, auc double")
+
+
+def subgroup_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the final forest works per age group, gender, race and ethnicity, on the test part."""
+    table, names = saved_training_table(spark, data_dir)
+    parts = with_target(hash_split(table, "person_id", SPLIT_SEED)).where(F.col(Y).isNotNull())
+    train, test = indexed(parts.where(F.col("split") == TRAIN),
+                          [parts.where(F.col("split") == part) for part in (TRAIN, TEST)], names)
+    scored = ESTIMATORS["random_forest"](FINAL_FOREST).fit(train).transform(test)
+    flags = [n for n in names if n.startswith(SUBGROUP_PREFIXES)]
+    return subgroup_metrics(scored.select(Y, positive_probability(scored).alias("probability_1"), *flags), flags)

@@ -55,3 +55,13 @@ def test_tuning_report_has_every_scope_and_metric_in_range(spark, table):
     assert int(best["maxDepth"]) in (2, 5) and best["impurity"] in ("gini", "entropy")
     assert metrics[("tuned_test", "accuracy")] == 1.0
     assert preds.count() > 0
+
+
+def test_subgroup_metrics_by_hand(spark):
+    # Made-up scores: group a has a tie between a positive and a negative, b only negatives, c nobody.
+    rows = [(1.0, 0.9, 1, 0, 0), (1.0, 0.4, 1, 0, 0), (0.0, 0.4, 1, 1, 0), (0.0, 0.6, 0, 1, 0)]
+    scored = spark.createDataFrame(rows, f"{om.Y} double, probability_1 double, a int, b int, c int")
+    a, b, c = (tuple(r) for r in om.subgroup_metrics(scored, ["a", "b", "c"]).collect())
+    assert a == ("a", 3, 2, pytest.approx(1.7 / 3), 0.5, 0.0, pytest.approx(0.75))
+    assert b == ("b", 2, 0, pytest.approx(0.5), None, 0.5, None)
+    assert c == ("c", 0, 0, None, None, None, None)
