@@ -34,16 +34,17 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_ch
 
     Earlier means in a document with a smaller key, or further up in the same
     one. Removed lines count as earlier lines too. Lines of fewer than
-    `min_chars` characters stay: one edit changes their meaning. All columns
+    `min_chars` characters go only if they equal an earlier one: one edit
+    changes their meaning. Blank lines stay, as they part paragraphs. All columns
     come back, the text shortened, and `lines_removed` (replacing a column of
     that name). Rows with equal keys are taken for one document. Documents
     with a null key or text stay as they are and remove nothing.
     """
     lines = (docs.select(F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("line_no", "line"))
-             .where((F.length("line") >= min_chars) & F.col("doc").isNotNull())
+             .where(F.col("line").rlike(r"\S") & F.col("doc").isNotNull())
              .withColumn("id", F.unhex(F.md5("line"))))
     place = F.struct("doc", "line_no")
-    near = _near_repeats(lines.withColumn("place", place))
+    near = _near_repeats(lines.where(F.length("line") >= min_chars).withColumn("place", place))
     known = lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     dropped = (known.join(near.withColumn("near", F.lit(True)), "id", "left")
                .where(F.col("near") | (F.col("first") < F.col("last"))))

@@ -29,7 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeated lines. Those that had nothing else are gone."""
-    short = dedup_lines(docs).where((F.col("lines_removed") == 0) | (F.length(F.trim("text")) > 0))
+    short = dedup_lines(docs).where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         short = short.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text"))
                                  .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))

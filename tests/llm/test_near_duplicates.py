@@ -8,6 +8,7 @@ from itertools import combinations
 from cohortkit.llm.components import connected_components
 from cohortkit.llm.jaccard_join import near_duplicates
 from cohortkit.llm.line_dedup import dedup_lines
+from corpus_pipeline import new_lines
 
 SCHEMA = "doc_id long, text string, component long"
 
@@ -86,9 +87,11 @@ def test_lines_equal_brute_force(spark):
         kept = []
         for line in (text or "").split("\n"):
             if len(line) < 20:
-                kept.append(line)
+                if not line.strip() or line not in seen:
+                    kept.append(line)
+                seen.append(line)
                 continue
-            if not any(_within_one_edit(line, other) for other in seen):
+            if not any(_within_one_edit(line, other) for other in seen if len(other) >= 20):
                 kept.append(line)
             seen.append(line)
         want[doc] = None if text is None else "\n".join(kept)
@@ -96,3 +99,11 @@ def test_lines_equal_brute_force(spark):
     assert found.columns == ["doc_id", "text", "line", "lines_removed"]
     assert {r.doc_id: r.text for r in found.collect()} == want
     assert dedup_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_copies_of_a_document_leave_nothing_behind(spark):
+    text = "Menu\n\nAll rights reserved\nA line with more than twenty characters."
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "Menus\n\nmenu")], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.lines_removed) for r in dedup_lines(docs).collect()}
+    assert found == {1: (text, 0), 2: ("", 3), 3: ("Menus\n\nmenu", 0)}
+    assert {r.doc_id for r in new_lines(spark, docs, "").collect()} == {1, 3}
