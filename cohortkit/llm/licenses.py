@@ -1,27 +1,54 @@
-"""Licence notices in documents, by the Dice coefficient over word bigrams."""
+"""Licences in documents: notices, file headers and full texts, by the Dice coefficient over word bigrams."""
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Common notices by SPDX identifier.
+#: Common notices and file headers by SPDX identifier. The full texts are in license_texts.
 NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
-    "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.",
-    "BSD-3-Clause": "Released under the BSD 3-Clause License.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "MIT": ["Released under the MIT License."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", """
+        Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+        with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is
+        distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+        See the License for the specific language governing permissions and limitations under the License."""],
+    "MPL-2.0": ["Licensed under the Mozilla Public License, version 2.0.", """
+        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+        not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License."],
+    "BSD-3-Clause": ["Released under the BSD 3-Clause License."],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
+                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
+                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons "
+                                                     "Attribution-NonCommercial 4.0 International License."],
 }
+GNU_NOTICE = "This work is licensed under the GNU {name} Public License, version {version}."
+GNU_HEADER = """
+    This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public
+    License as published by the Free Software Foundation, either version {version} of the License, or (at your option)
+    any later version. This {what} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+    even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public License
+    for more details. You should have received a copy of the GNU {name} Public License along with this {what}.
+    If not, see <https://www.gnu.org/licenses/>."""
+GNU = {"GPL-2.0": ("General", "2", "program"), "GPL-3.0": ("General", "3", "program"),
+       "LGPL-2.1": ("Lesser General", "2.1", "library"), "LGPL-3.0": ("Lesser General", "3", "library"),
+       "AGPL-3.0": ("Affero General", "3", "program")}
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(NOTICES.items()), "license string, template string")
+    """Templates of the common licences: (license, template)."""
+    rows = [(name, text) for name, texts in NOTICES.items() for text in texts]
+    rows += [(license_, form.format(name=name, version=version, what=what))
+             for license_, (name, version, what) in GNU.items() for form in (GNU_NOTICE, GNU_HEADER)]
+    rows += [(file.name.removesuffix(".txt"), file.read_text("utf-8"))
+             for file in sorted(files("cohortkit.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name)]
+    return spark.createDataFrame(rows, "license string, template string")
 
 
 def license_matches(docs: DataFrame, templates: DataFrame, key: str = "doc_id", text: str = "text",
