@@ -70,6 +70,50 @@ def test_licences(spark):
     assert {(r.doc_id, r.license): r.score for r in found} == {(1, "MIT"): 1.0, (5, "GPL-3.0"): 1.0}
 
 
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
+TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT
+OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+APACHE_HEADER = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#     http://www.apache.org/licenses/LICENSE-2.0
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License."""
+
+
+def test_licence_passages_inside_longer_documents(spark):
+    prose = " ".join(f"word{i} of the story" for i in range(400))
+    lesser = "This work is licensed under the GNU Lesser General Public License, version 3."
+    docs = [(1, f"{prose}\n{MIT_TEXT}\n{prose}", ""), (2, f"{prose} {' '.join(MIT_TEXT.split())} {prose}", ""),
+            (3, f"import os\n{APACHE_HEADER}\n{prose}", ""), (4, "This project is released under the MIT License.", ""),
+            (5, f"{prose} It is released under the MIT\nLicense. {prose}", ""), (6, prose, ""),
+            (7, f"{prose}\n{lesser}\n{lesser.replace('Lesser ', '')}", ""), (8, f"{prose}\n{lesser}", "")]
+    found = {}
+    for r in license_matches(spark.createDataFrame(docs, DOCS), notices(spark)).collect():
+        found.setdefault(r.doc_id, {})[r.license] = r.line_no
+    assert found == {1: {"MIT": 1}, 2: {"MIT": 0}, 3: {"Apache-2.0": 1}, 4: {"MIT": 0}, 5: {"MIT": 0},
+                     7: {"LGPL-3.0": 1, "GPL-3.0": 2}, 8: {"LGPL-3.0": 1}}
+
+
+def test_a_licence_text_matches_itself_and_single_words_match_lines(spark):
+    texts = notices(spark).where("length(template) > 600")
+    docs = texts.select(F.col("license").alias("doc_id"), F.concat(F.lit("Read this\n"), "template").alias("text"))
+    found = license_matches(docs, notices(spark)).where("doc_id = license").collect()
+    assert {r.doc_id for r in found} == {r.license for r in texts.collect()} and all(r.score > 0.99 for r in found)
+    word = spark.createDataFrame([("X", "Unlicense")], "license string, template string")
+    docs = spark.createDataFrame([(1, "a b\nunlicense\nc", ""), (2, "the unlicense word", "")], DOCS)
+    assert [(r.doc_id, r.line_no, r.score) for r in license_matches(docs, word).collect()] == [(1, 1, 1.0)]
+
+
 def test_lists_count_as_of_the_fetch(spark):
     entries = [("bad.example", date(2024, 1, 5), True), ("bad.example", date(2024, 2, 1), False),
                ("a.bad.example", date(2024, 1, 7), True), (None, date(2024, 1, 1), True)]
