@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.byte_bpe import Tokenizer
 from cohortkit.llm.contamination import phrase_matches
 from cohortkit.llm.jaccard_join import near_duplicates
 from cohortkit.llm.language import train_language_model
@@ -15,6 +18,7 @@ from cohortkit.llm.sampling import fold
 from cohortkit.llm.storage import stored
 from cohortkit.llm.toxicity import train_toxicity_model
 from cohortkit.llm.warc import archive, read_records
+from cohortkit.llm.whitening import Whitening
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +100,29 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices in every document."""
     return license_matches(documents(spark, data_dir), notices(spark))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of every text's tokens, and the digest of the text decoded from them.
+
+    `tokenizer_dir` holds the rank file; unless given, TOKENIZER_DIR names it.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer(spark, os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    tokens = documents(spark, data_dir).select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's first eight whitened components, a row each, with the quality of the whitening."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding")
+    whitening = Whitening.fit(vectors)
+    rows = vectors.select("vec_id", whitening.transform(F.col("embedding")).alias("w")).where("w is not null")
+    explained = F.array(*map(F.lit, whitening.explained.tolist())).cast("array<double>")
+    return rows.select("vec_id", F.col("w.deviation").try_cast("long").alias("deviation"),
+                       F.posexplode("w.whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(whitening.n).cast("long").alias("n"), "deviation",
+        "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(whitening.identity_error).alias("identity_error"))
