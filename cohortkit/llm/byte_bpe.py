@@ -14,8 +14,9 @@ split into pieces by a pattern first; no token crosses from one piece to another
 from __future__ import annotations
 
 import base64
-import os
+from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ from cohortkit.llm.words import list_column
 
 #: Splits text into contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED = 500_000  # pieces, and pairs of tokens, that a worker remembers
-CACHED_BYTES = 64  # longest piece that it remembers
+PAIRS = 500_000  # pairs of tokens that a worker remembers
+KNOWN_CHARS = 2**24  # pieces that it remembers, by their characters and PIECE_CHARS more for each
+PIECE_CHARS = 32
+GROUP_CHARS = 2**20  # texts that it splits at a time
 
 
 class Vocabulary:
@@ -39,18 +42,22 @@ class Vocabulary:
         self.token = {rank: token for token, rank in self.rank.items()}
         self.tails = {tail: tail in self.rank for token in self.rank for tail in (token[i:] for i in range(len(token)))}
         self.split = regex.compile(pattern)
-        self.encode_piece = lru_cache(CACHED)(self._encode_piece)
-        self.neighbours = lru_cache(CACHED)(self._neighbours)
+        self.neighbours = lru_cache(PAIRS)(self._neighbours)
+        self.known, self.known_chars = {}, 0
 
     def _merged(self, text: bytes) -> list[bytes]:
         """A short text's tokens by the definition: join the neighbours of lowest rank, the first of equals, until none join."""
-        parts = [text[i:i + 1] for i in range(len(text))]
-        while True:
-            ranks = [self.rank.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
-            if not ranks or min(ranks) == np.inf:
-                return parts
-            at = ranks.index(min(ranks))
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        parts, rank = [text[i:i + 1] for i in range(len(text))], self.rank.get
+        joint = [rank(text[i:i + 2], np.inf) for i in range(len(text) - 1)]
+        while joint and (lowest := min(joint)) != np.inf:
+            at = joint.index(lowest)
+            parts[at] += parts.pop(at + 1)
+            del joint[at]
+            if at:
+                joint[at - 1] = rank(parts[at - 1] + parts[at], np.inf)
+            if at < len(joint):
+                joint[at] = rank(parts[at] + parts[at + 1], np.inf)
+        return parts
 
     def _neighbours(self, left: bytes, right: bytes) -> bool:
         return self._merged(left + right) == [left, right] if left else self._merged(right) == [right]
@@ -80,22 +87,34 @@ class Vocabulary:
             end -= last[end]
         return tokens[::-1]
 
-    def _encode_piece(self, piece: str) -> list[int]:
-        text, last = piece.encode(), [0]
-        if text not in self.rank:
-            self.extend(text, last)
-        return self.read(text, last)
-
-    def encode(self, text: str) -> list[int]:
-        tokens = []
-        for piece in self.split.findall(text):
-            tokens += self.encode_piece(piece) if len(piece) <= CACHED_BYTES else self._encode_piece(piece)
-        return tokens
+    def _learn(self, pieces: set[str]) -> None:
+        """Encodes new pieces in sorted order, so that each starts from the table of the prefix it shares with the last one."""
+        before, last = b"", [0]
+        for text, piece in sorted((piece.encode(), piece) for piece in pieces):
+            if text not in self.rank:
+                del last[_common(before, text) + 1:]
+                self.extend(text, last)
+                before = text
+            self.known[piece] = array("i", self.read(text, last)).tobytes()
+            self.known_chars += len(piece) + PIECE_CHARS
+
+    def encode(self, *texts: str) -> list[np.ndarray]:
+        """The tokens of each text."""
+        pieces = [self.split.findall(text) for text in texts]
+        if self.known_chars > KNOWN_CHARS:
+            self.known, self.known_chars = {}, 0
+        self._learn(set(chain.from_iterable(pieces)).difference(self.known))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), np.int32) for row in pieces]
 
     def decode(self, tokens: list[int]) -> bytes:
         return b"".join(map(self.token.__getitem__, tokens))
 
 
+def _common(a: bytes, b: bytes) -> int:
+    """Length of the longest common prefix."""
+    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
 class EditableText:
     """A text that keeps its encoding through appends and edits."""
 
@@ -136,7 +155,7 @@ class EditableText:
         tables = []
         for i, piece in enumerate(pieces):
             known = self.pieces[first + i] if first + i < until else ""
-            new, common = piece.encode(), len(os.path.commonprefix([known.encode(), piece.encode()]))
+            new, common = piece.encode(), _common(known.encode(), piece.encode())
             last = self.tables[first + i][:common + 1] if known else [0]
             self.vocabulary.extend(new, last)
             tables.append(last)
@@ -162,7 +181,14 @@ class Tokenizer:
 
         def encode(texts: pa.Array) -> pa.Array:
             vocabulary = _vocabulary(rank_file.value, pattern)
-            return list_column([np.array(vocabulary.encode(text.as_py() or ""), np.int32) for text in texts], pa.int32())
+            group, chars, rows = [], 0, []
+            for text in texts:
+                group.append(text.as_py() or "")
+                chars += len(group[-1])
+                if chars >= GROUP_CHARS:
+                    rows += vocabulary.encode(*group)
+                    group, chars = [], 0
+            return list_column(rows + vocabulary.encode(*group), pa.int32())
 
         encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
         return F.arrow_udf(encode, "array<int>")(text)
@@ -173,7 +199,7 @@ class Tokenizer:
 
         def decode(rows: pa.Array) -> pa.Array:
             vocabulary = _vocabulary(rank_file.value, pattern)
-            return pa.array([None if row is None else vocabulary.decode(row) for row in rows.to_pylist()], pa.binary())
+            return pa.array((vocabulary.decode(row.values.to_pylist()) if row.is_valid else None for row in rows), pa.binary())
 
         decode.__annotations__ = {"rows": pa.Array, "return": pa.Array}
         return F.arrow_udf(decode, "binary")(tokens)

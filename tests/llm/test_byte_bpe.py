@@ -32,7 +32,7 @@ def test_equals_the_library_on_odd_texts(both):
              "".join(rng.choices("abcdefghij", k=20_000))]
     texts += ["".join(rng.choices(BITS, k=rng.randint(0, 30))) for _ in range(2000)]
     for text in texts:
-        tokens = vocabulary.encode(text)
+        tokens = vocabulary.encode(text)[0].tolist()
         assert tokens == library.encode_ordinary(text)
         assert vocabulary.decode(tokens).decode() == text
 
@@ -41,7 +41,7 @@ def test_every_token_alone_is_encoded_as_the_library_does(both):
     vocabulary, library = both
     for token in list(vocabulary.rank)[::17]:
         text = token.decode(errors="ignore")
-        assert vocabulary.encode(text) == library.encode_ordinary(text)
+        assert vocabulary.encode(text)[0].tolist() == library.encode_ordinary(text)
 
 
 def test_appends_and_edits_keep_the_encoding_exact(both):
