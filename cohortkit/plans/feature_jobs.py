@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.exprs import feature_list_text, parse_feature_list
+from cohortkit.operators.code_index import frequency_index, indexed_rows
 from cohortkit.operators.feature_table import (
     categorical_values,
     collapse_profiles,
@@ -21,6 +22,8 @@ from cohortkit.operators.feature_table import (
 )
 from cohortkit.operators.split import TRAIN, hash_split
 from cohortkit.plans.cohort import LABEL, assembled_names, diagnosis_features_wide, features_map
+from cohortkit.plans.features import distinct_occurrences
+from cohortkit.sources.sinks import store
 from cohortkit.sources.tables import Tables
 
 
@@ -80,3 +83,25 @@ def parse_feature_list_text(spark: SparkSession, data_dir: str) -> DataFrame:
     df, names = training_table(spark, data_dir)
     report = feature_list_report(variance_selection(df, names))
     return report.withColumn("features", parse_feature_list("features_text"))
+
+
+def code_features(events: DataFrame, persons: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(numbering of the condition codes, records per person and numbered code).
+
+    Codes are numbered by their records in the training cohort; both cohorts
+    use that numbering, so codes that only hold-out persons have are skipped.
+    """
+    records = distinct_occurrences(events.select("condition_occurrence_id", "person_id", "condition_concept_id"))
+    per_person = records.groupBy("person_id", "condition_concept_id").agg(F.count(F.lit(1)).alias("records"))
+    cohorts = persons.where(F.col("cohort").isin("train", "test")).select("person_id", "cohort")
+    counts = store(per_person.join(cohorts, "person_id"), "person_code_counts")
+    numbers = store(frequency_index(counts.where("cohort = 'train'"), "condition_concept_id", "records"),
+                    "condition_code_index")
+    return numbers, indexed_rows(counts, numbers, "condition_concept_id").select(
+        "person_id", "cohort", "condition_concept_id", "code_index", "records")
+
+
+def concept_code_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered condition codes of training and hold-out persons, as raw features for a model."""
+    t = Tables(spark, data_dir)
+    return store(code_features(t.condition_events, t.person)[1], "concept_code_features")

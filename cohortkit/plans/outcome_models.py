@@ -130,8 +130,9 @@ def tune(spark: SparkSession, table: DataFrame, features: Sequence[str], family:
          grid: Sequence[dict] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Grid search of one model family.
 
-    Returns (report rows (scope, metric, value), best-parameter rows,
-    test-part predictions of the tuned model). Both tables are written.
+    Returns (report rows (scope, metric, value, text_value), best-parameter
+    rows, test-part predictions of the tuned model). Both tables are written.
+    A parameter that is text, such as the impurity, has it in `text_value`.
     """
     grid = list(grid if grid is not None else GRIDS[family])
     data = with_target(hash_split(table, "person_id", SPLIT_SEED))
@@ -157,9 +158,10 @@ def tune(spark: SparkSession, table: DataFrame, features: Sequence[str], family:
     rows = []
     for scope, scored in (("baseline_test", baseline), ("tuned_test", tuned), ("tuned_all", tuned_all)):
         rows += [(scope, m, float(v)) for m, v in evaluate(scored).items()]
-    rows += [("best_param", k, float(v) if not isinstance(v, str) else float(i))
-             for k, v in best.items() for i in [_category_code(family, k, v)]]
-    report = spark.createDataFrame(rows, "scope string, metric string, value double")
+    rows = [(*row, None) for row in rows]
+    rows += [("best_param", k, None, v) if isinstance(v, str) else ("best_param", k, float(v), None)
+             for k, v in best.items()]
+    report = spark.createDataFrame(rows, "scope string, metric string, value double, text_value string")
 
     params = spark.createDataFrame([(family, k, str(v)) for k, v in best.items()],
                                    "model string, param string, value string")
@@ -172,14 +174,6 @@ def tune(spark: SparkSession, table: DataFrame, features: Sequence[str], family:
     return report, params, predictions
 
 
-def _category_code(family: str, name: str, value) -> int:
-    """Text parameter values (impurity) are reported by their position among
-    the grid's values in sorted order: entropy 0, gini 1."""
-    if not isinstance(value, str):
-        return 0
-    return sorted({p[name] for p in GRIDS[family]}).index(value)
-
-
 def _tune_diagnosis(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     table, names = saved_training_table(spark, data_dir)
     return tune(spark, table, names, family)[0]
@@ -192,7 +186,7 @@ def tune_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression grid search on the diagnosis feature table."""
-    return _tune_diagnosis(spark, data_dir, "logistic_regression")
+    return _tune_diagnosis(spark, data_dir, "logistic_regression").drop("text_value")
 
 
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +196,7 @@ def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_gradient_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees grid search on the diagnosis feature table."""
-    return _tune_diagnosis(spark, data_dir, "gradient_boosted_trees")
+    return _tune_diagnosis(spark, data_dir, "gradient_boosted_trees").drop("text_value")
 
 
 # ------------------------------------------------------------------ scoring

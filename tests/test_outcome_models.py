@@ -51,6 +51,9 @@ def test_tuning_report_has_every_scope_and_metric_in_range(spark, table):
     for scope in ("baseline_test", "tuned_test", "tuned_all"):
         for m in om.METRICS:
             assert 0.0 <= metrics[(scope, m)] <= 1.0
+    chosen = {r.metric: (r.value, r.text_value) for r in rows if r.scope == "best_param"}
+    assert chosen["maxDepth"] in ((2.0, None), (5.0, None)) and chosen["impurity"] in ((None, "gini"), (None, "entropy"))
+    assert all(r.text_value is None for r in rows if r.scope != "best_param")
     best = {r.param: r.value for r in params.collect()}
     assert int(best["maxDepth"]) in (2, 5) and best["impurity"] in ("gini", "entropy")
     assert metrics[("tuned_test", "accuracy")] == 1.0
