@@ -116,3 +116,9 @@ def parse_feature_list(c: str | Column) -> Column:
     feature_list_text): every quoted item, quotes removed, escapes undone."""
     items = F.regexp_extract_all(col_(c), F.lit(_QUOTED_ITEM), 0)
     return F.transform(items, lambda m: F.regexp_replace(m.substr(F.lit(2), F.length(m) - 2), r"\\(.)", "$1"))
+
+
+def finite_or_zero(c: str | Column) -> Column:
+    """The number as a double; 0 where it is null, NaN or infinite."""
+    x = col_(c).cast("double")
+    return F.when(F.abs(x) < float("inf"), x).otherwise(0.0)
