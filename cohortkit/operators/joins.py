@@ -18,3 +18,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def members_first(rows: DataFrame, members: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The rows of `members` alone if these are few enough to broadcast, else all rows.
+
+    For rows that are aggregated by `key` and then joined with `members`: rows
+    of others needn't be aggregated. With many members a join would shuffle
+    the rows before they are aggregated, which costs more than it saves.
+    """
+    ids = members.select(key).distinct()
+    if ids.limit(max_rows + 1).count() > max_rows:
+        return rows
+    return rows.join(F.broadcast(ids), key, "left_semi")

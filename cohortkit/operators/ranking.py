@@ -47,37 +47,28 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     """Exact quantiles with linear interpolation between order statistics.
 
     For n non-null values per group and probability q, rank r = q * (n - 1);
-    the result interpolates the values at floor(r) and floor(r) + 1. Only the
-    two neighbouring order statistics of each (group, q) are ever gathered;
-    the values themselves are sorted in a distributed way. Returns one row
-    per group with columns q_<i> for each probability (null for empty groups).
+    the result interpolates the values at floor(r) and floor(r) + 1. Equal
+    values are counted before they are sorted, so a value that fills most of a
+    column is one row, and running counts tell which value holds a rank.
+    Returns one row per group with columns q_<i> for each probability.
     """
-    group_cols = list(group_cols)
+    keys = list(group_cols) or ["_all"]
     vals = df.where(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col).cast("double")))
-    vals = vals.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
-    ranked = global_positions(vals, [*group_cols, "_v"], "_pos")
-    stats = ranked.groupBy(*group_cols).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    wanted = []
+    counts = (vals.select(*group_cols, F.lit(0).alias("_all"), F.col(value_col).cast("double").alias("_v"))
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    placed = prefix_sums(counts, ["_v"], ["_n"], keys)
+    placed = placed.join(placed.groupBy(*keys).agg(F.max("cum__n").alias("_rows")), keys)
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("cum__n")) & (rank >= F.col("cum__n") - F.col("_n")), F.col("_v")))
+
+    aggs = []
     for i, q in enumerate(probs):
-        r = (F.col("_n") - 1) * F.lit(float(q))
-        lo = F.floor(r).cast("bigint")
-        wanted.append(F.struct(F.lit(i).alias("qi"), (F.col("_start") + lo).alias("lo_pos"),
-                               (r - lo).alias("frac")))
-    targets = stats.select(*group_cols, "_start", "_n", F.explode(F.array(*wanted)).alias("t")).select(
-        *group_cols, "t.qi", "t.lo_pos", "t.frac", "_start", "_n")
-    # the two order statistics around each rank: positions lo and lo + 1
-    pairs = targets.select(*group_cols, "qi", "frac",
-                           F.explode(F.array(F.col("lo_pos"), F.col("lo_pos") + 1)).alias("_pos"),
-                           (F.col("_start") + F.col("_n") - 1).alias("_last"))
-    pairs = pairs.where(F.col("_pos") <= F.col("_last"))
-    picked = pairs.join(ranked.select("_pos", "_v"), "_pos")
-    lo_hi = (picked.groupBy(*group_cols, "qi", "frac")
-             .agg(F.min_by("_v", "_pos").alias("lo"), F.max_by("_v", "_pos").alias("hi")))
-    value = F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("frac")
-    out = lo_hi.groupBy(*group_cols).pivot("qi", list(range(len(probs)))).agg(F.first(value))
-    for i in range(len(probs)):
-        out = out.withColumnRenamed(str(i), f"q_{i}")
-    return out
+        r = (F.col("_rows") - 1) * F.lit(float(q))
+        low = value_at(F.floor(r))
+        high = value_at(F.least(F.floor(r) + 1, F.col("_rows") - 1))
+        aggs.append((low + (high - low) * F.max(r - F.floor(r))).alias(f"q_{i}"))
+    return placed.groupBy(*keys).agg(*aggs).select(*group_cols, *[f"q_{i}" for i in range(len(probs))])
 
 
 def prefix_sums(df: DataFrame, order: Sequence[Column | str], sum_cols: Sequence[str],

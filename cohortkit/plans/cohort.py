@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.exprs import flag, whole_number
 from cohortkit.operators.encode import range_flags, value_flags
+from cohortkit.operators.joins import members_first
 from cohortkit.plans.concept_sets import OTHER_CONDITION, OTHER_DRUG, set_names
 from cohortkit.plans.features import condition_features, drug_features
 from cohortkit.sources.sinks import store
@@ -123,8 +124,8 @@ def diagnosis_wide(conditions: DataFrame, drugs: DataFrame, demographics: DataFr
     the condition and drug sides.
     """
     cond_names, drug_names = feature_names(concept_set)
-    cond = condition_features(conditions, concept_set, "max")
-    drug = drug_features(drugs, concept_set, "max")
+    cond = condition_features(members_first(conditions, demographics, "person_id"), concept_set, "max")
+    drug = drug_features(members_first(drugs, demographics, "person_id"), concept_set, "max")
     dem_cols = DEMOGRAPHIC_FLAGS + ([LABEL] if label else [])
     wide = (cond.join(demographics.select("person_id", *dem_cols), "person_id")
             .join(drug, "person_id"))
