@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.key_filter import KeyFilter
@@ -27,6 +27,7 @@ from cohortkit.llm.words import FACTOR, powers, scramble
 
 FACTOR_INVERSE = np.uint64(pow(int(FACTOR), -1, 2**64))
 SUBSTITUTED, WHOLE, SHORTENED = 0, 1, 2  # how a line comes to a key
+WAY_BITS = 2
 
 
 def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = 20) -> DataFrame:
@@ -90,39 +91,42 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
               .where("lo < hi").select("half"))
     filter_ = KeyFilter.of(common, "half")
     start, end, longer_start, longer_end = map(filter_.may_hold, _halves())
-    likely = stored(lines.select("id", "place", "line", (start | longer_start).alias("start"), (end | longer_end).alias("end"))
-                    .where("start or end").groupBy("id")
-                    .agg(F.min("place").alias("place"), F.first("line").alias("line"), F.first("start").alias("start"),
-                         F.first("end").alias("end")), "line-candidates")
-    keys = (likely.select("id", "line", "start", "end").mapInArrow(_neighbourhoods, "id binary, key long, way int")
-            .join(likely.select("id", "place"), "id").withColumn("at", F.struct("place", "id")))
-    earliest = keys.groupBy("key").agg(*(F.min(F.when(F.col("way") == way, F.col("at"))).alias(f"by_{way}")
-                                         for way in (SUBSTITUTED, WHOLE, SHORTENED)), F.count(F.lit(1)).alias("lines"))
-    partner = (F.when(F.col("way") == SUBSTITUTED, F.col(f"by_{SUBSTITUTED}"))
-               .when(F.col("way") == WHOLE, F.col(f"by_{SHORTENED}")).otherwise(F.col(f"by_{WHOLE}")))
-    pairs = (keys.join(earliest.where("lines > 1"), "key").withColumn("earlier", partner)
-             .where(F.col("earlier") < F.col("at")).select("id", F.col("earlier.id").alias("earlier")).distinct())
-    return (pairs.join(likely.select("id", "line"), "id")
-            .join(likely.select(F.col("id").alias("earlier"), F.col("line").alias("earlier_line")), "earlier")
+    likely = (lines.select("id", "place", "line", (start | longer_start).alias("start"), (end | longer_end).alias("end"))
+              .where("start or end").groupBy("id")
+              .agg(F.min("place").alias("place"), F.first("line").alias("line"), F.first("start").alias("start"),
+                   F.first("end").alias("end")))
+    likely = stored(likely.orderBy("place").withColumn("nr", F.monotonically_increasing_id()).drop("place"),
+                    "line-candidates")  # an earlier line has a smaller number
+    keys = likely.select("nr", "line", "start", "end").mapInArrow(_neighbourhoods, "key long, mark long")
+    number, way = F.shiftright("mark", WAY_BITS), F.col("mark").bitwiseAND(F.lit(2**WAY_BITS - 1))
+    before = Window.partitionBy("key").orderBy("mark").rowsBetween(Window.unboundedPreceding, -1)
+    earliest = {w: F.min(F.when(way == w, number)).over(before) for w in (SUBSTITUTED, WHOLE, SHORTENED)}
+    partner = (F.when(way == SUBSTITUTED, earliest[SUBSTITUTED]).when(way == WHOLE, earliest[SHORTENED])
+               .otherwise(earliest[WHOLE]))
+    pairs = (keys.select(number.alias("nr"), partner.alias("earlier")).where("earlier < nr").distinct())
+    return (pairs.join(likely.select("nr", "id", "line"), "nr")
+            .join(likely.select(F.col("nr").alias("earlier"), F.col("line").alias("earlier_line")), "earlier")
             .where(F.levenshtein("line", "earlier_line", 1) == 1).select("id").distinct())
 
 
 def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The keys of each line: of itself and of what is left without one character outside a common half."""
+    """The keys of each line: of itself and of what is left without one character outside a common half.
+
+    A key is marked with the line's number and the way the line comes to it.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, 200):  # a few lines at a time: each gives as many rows as characters
-            ids, keys, ways = [], [], []
+            keys, marks = [], []
             part = batch.slice(start, 200)
-            for line_id, line, at_start, at_end in zip(*(c.to_pylist() for c in part.columns)):
+            for nr, line, at_start, at_end in zip(*(c.to_pylist() for c in part.columns)):
                 codes = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
                 n = len(codes)
                 before = np.concatenate([[np.uint64(0)], np.cumsum(scramble(codes) * powers(n), dtype=np.uint64)])
                 half = (n - 1) // 2
                 places = np.arange(0 if at_end else half, n if at_start else n - half)
                 left = before[places] + (before[-1] - before[places + 1]) * FACTOR_INVERSE
-                ids += [line_id] * (2 * len(places) + 1)
                 keys += [scramble(left + (places + 1).astype(np.uint64) * FACTOR), left, before[-1:]]
-                ways += [np.full(len(places), SUBSTITUTED), np.full(len(places), SHORTENED), [WHOLE]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.binary()), pa.array(np.concatenate(keys).view(np.int64)),
-                 pa.array(np.concatenate(ways), pa.int32())], names=["id", "key", "way"])
+                ways = np.repeat([SUBSTITUTED, SHORTENED, WHOLE], [len(places), len(places), 1])
+                marks.append((nr << WAY_BITS) + ways)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)),
+                                              pa.array(np.concatenate(marks).astype(np.int64))], names=["key", "mark"])
