@@ -91,7 +91,8 @@ def _signature(text: Column, width: int, percent: int) -> Column:
             n = len(tokens)
             sizes.append(n)
             ids.append(_set_code(tokens))
-            prefixes.append(tokens[:n - -(-percent * n // PERCENT) + 1 + int(BASE_NEED * n)])
+            prefix = tokens[:n - -(-percent * n // PERCENT) + 1 + int(BASE_NEED * n)]
+            prefixes.append(prefix.copy())  # lets go of the rest of the set
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), list_column(prefixes, pa.int64())],
             ["n", "set_id", "prefix"])
@@ -149,12 +150,16 @@ def _whole_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [shingle_set(word_codes(row, BLANK_SEPARATED), width) for row in byte_rows(batch.column(0))]
-            ids = np.array([_set_code(r) for r in rows], np.int64)
-            kept = np.flatnonzero(likely.holds(ids)) if len(ids) else []
+            ids, rows = [], []
+            for row in byte_rows(batch.column(0)):
+                tokens = shingle_set(word_codes(row, BLANK_SEPARATED), width)
+                code = _set_code(tokens)
+                if likely.holds(np.array([code])).any():
+                    ids.append(code)
+                    rows.append(tokens)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[kept]), pa.array([len(rows[i]) for i in kept], pa.int64()),
-                 list_column([rows[i] for i in kept], pa.int64())], names=["set_id", "n", "tokens"])
+                [pa.array(ids, pa.int64()), pa.array(map(len, rows), pa.int64()), list_column(rows, pa.int64())],
+                names=["set_id", "n", "tokens"])
 
     sets = texts.where("text is not null").mapInArrow(build, "set_id long, n long, tokens array<long>")
     return sets.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
