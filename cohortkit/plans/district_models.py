@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from cohortkit.functions.exprs import hash_key
 from cohortkit.operators import metrics as M
 from cohortkit.operators import task_models
+from cohortkit.operators.class_models import class_scores, likeliest
 from cohortkit.operators.feature_table import feature_moments, standardized_columns
+from cohortkit.operators.fold_scores import held_out_accuracy
 from cohortkit.operators.knn import approximate_neighbours, exact_neighbours, vote
 from cohortkit.operators.models import VEC, argmax_class, assemble, parallel_map
 from cohortkit.operators.split import TEST, TRAIN, hash_split
@@ -210,64 +212,64 @@ LEADERBOARD_GRID = {
     "Random Forest": [{"trees": t, "depth": d} for t in (50, 100) for d in (5, 10)],
     "Gradient Boosting": [{"iters": i, "depth": d} for i in (20,) for d in (3, 5)],
 }
-SCORES = [f"s_{CLASS_NAMES[c]}" for c in CLASSES]
 
 
-def class_scores(df: DataFrame, feats: list[str], model) -> DataFrame:
-    """district_id, label_math, a score per class and the prediction of a fitted model."""
-    def score(batches):
-        for pdf in batches:
-            s = model.scores(pdf[feats].to_numpy(float))
-            out = pdf[["district_id", "label_math"]].reset_index(drop=True)
-            yield out.assign(**dict(zip(SCORES, s.T)), prediction=np.array(CLASSES)[task_models.predicted(s)])
+def grid_accuracy(train: DataFrame, features: list[str], points: list[tuple[str, dict]], fit_rows: int) -> list[float]:
+    """Mean accuracy over the folds of every (family, parameters).
 
-    return df.select("district_id", "label_math", *feats).mapInPandas(
-        score, f"district_id long, label_math int, {', '.join(f'{s} double' for s in SCORES)}, prediction int")
+    The fits run inside tasks, on at most `fit_rows` districts; each fold is
+    scored on all of its districts.
+    """
+    spark = train.sparkSession
+    sample = task_models.sample_rows(train, "district_id", fit_rows)
+    data = spark.sparkContext.broadcast((sample[features].to_numpy(float), sample["fold"].to_numpy(),
+                                         (sample["label_math"].to_numpy()[:, None] == CLASSES).astype(float)))
+    rows = train.withColumn("place", F.array_position(F.array(*map(F.lit, CLASSES)), F.col("label_math")) - 1)
+    fold_rows = {r.fold: r["count"] for r in rows.groupBy("fold").count().collect()}
+    work = [(family, params, fold) for family, params in points for fold in sorted(fold_rows)]
+
+    def fit(task: tuple[str, dict, int]):
+        family, params, held = task
+        x, fold, t = data.value
+        return task_models.FITS[family](x[fold != held], t[fold != held], **params)
+
+    grown = iter(task_models.run_in_tasks(spark, [w for w in work if w[0] != "KNN"], fit))
+    models = spark.sparkContext.broadcast([None if w[0] == "KNN" else next(grown) for w in work])
+    columns = range(len(features))
+    accuracy = held_out_accuracy(rows, features, "place", fold_rows, [(columns, held) for _, _, held in work],
+                                 lambda i: models.value[i] or fit(work[i]))  # neighbours need no fit but the rows
+    return np.reshape(accuracy, (len(points), len(fold_rows))).mean(axis=1).tolist()
 
 
 def cv_model_leaderboard(spark: SparkSession, data_dir: str, grid: dict | None = None,
                          fit_rows: int = 20_000) -> DataFrame:
-    """10-fold grid search per model family; best point refitted and scored
-    on the test part; families ranked by MCC, then F1, then name.
+    """10-fold grid search per model family; families ranked by MCC, then F1, then name.
 
-    Models are fitted inside tasks, on at most `fit_rows` training districts;
-    every test district is scored.
+    The best point of each family is fitted again by Spark, on all training
+    districts, and scored on the test part. `fit_rows` bounds the fits of the search.
     """
     grid = grid or LEADERBOARD_GRID
     d, feats = model_table(spark, data_dir)
-    d = store(d, "district_model_table")
-    sample = task_models.sample_rows(d.where(F.col("split") == TRAIN), "district_id", fit_rows)
-    x, fold = sample[feats].to_numpy(float), sample["fold"].to_numpy()
-    t = (sample["label_math"].to_numpy()[:, None] == CLASSES).astype(float)
-    data = spark.sparkContext.broadcast((x, t, fold))
-
-    def fold_score(task):
-        family, params, held = task
-        xs, ts, folds = data.value
-        model = task_models.FITS[family](xs[folds != held], ts[folds != held], **params)
-        return task_models.accuracy(model, xs[folds == held], ts[folds == held])
-
-    def refit(task):
-        return task_models.FITS[task[0]](*data.value[:2], **task[1])
-
+    d = store(d, "district_model_table").cache()
+    train, test = d.where(F.col("split") == TRAIN), d.where(F.col("split") == TEST)
     points = [(family, params) for family, choices in grid.items() for params in choices]
-    folds = [int(f) for f in np.unique(fold)]
-    scores = np.reshape(task_models.run_in_tasks(spark, [(*p, f) for p in points for f in folds], fold_score),
-                        (len(points), len(folds))).mean(axis=1)
-    best = [max((i for i, p in enumerate(points) if p[0] == family), key=lambda i: (scores[i], -i)) for family in grid]
-    models = task_models.run_in_tasks(spark, [points[i] for i in best], refit)
-
-    rows = []
-    for i, model in zip(best, models):
-        scored = class_scores(d.where(F.col("split") == TEST), feats, model).cache()
+    accuracy = grid_accuracy(train, feats, points, fit_rows)
+    names = {c: f"s_{CLASS_NAMES[c]}" for c in CLASSES}
+
+    def row(family: str) -> tuple:
+        best = points[max((i for i, p in enumerate(points) if p[0] == family), key=lambda i: (accuracy[i], -i))][1]
+        scored = class_scores(family, best, train, test, "district_id", "label_math", feats, CLASSES).select(
+            "label_math", likeliest("scores", CLASSES).alias("prediction"),
+            *[F.get("scores", F.lit(i)).alias(name) for i, name in enumerate(names.values())]).cache()
         conf = M.confusion_counts(scored, "label_math", "prediction")
-        w = M.weighted_metrics(conf).first()
-        auc = M.ovr_auc(scored, "label_math", dict(zip(CLASSES, SCORES))).where(F.col("class").isNull()).first()
-        rows.append((points[i][0], w["accuracy"], w["weighted_precision"], w["weighted_recall"], w["weighted_f1"],
-                     M.mcc(conf).first()["mcc"], auc["auc"] if auc else None,
-                     ", ".join(f"{k}={v}" for k, v in points[i][1].items())))
+        w, mcc = M.weighted_metrics(conf).first(), M.mcc(conf).first()["mcc"]
+        auc = M.ovr_auc(scored, "label_math", names).where(F.col("class").isNull()).first()
         scored.unpersist()
-    ranked = sorted(rows, key=lambda r: (-(r[5] or 0.0), -(r[4] or 0.0), r[0]))
+        return (family, w["accuracy"], w["weighted_precision"], w["weighted_recall"], w["weighted_f1"], mcc,
+                auc["auc"] if auc else None, ", ".join(f"{k}={v}" for k, v in best.items()))
+
+    ranked = sorted(parallel_map(row, grid), key=lambda r: (-(r[5] or 0.0), -(r[4] or 0.0), r[0]))
+    d.unpersist()
     return spark.createDataFrame([r + (i + 1,) for i, r in enumerate(ranked)],
                                  "model string, accuracy double, precision double, recall double, "
                                  "f1 double, mcc double, auc_ovr double, params string, rank int")

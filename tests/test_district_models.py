@@ -71,3 +71,10 @@ def test_leaderboard_ranks_five_families_with_metrics_in_range(spark, sf001):
         assert -1.0 <= r.mcc <= 1.0
     best_first = sorted(rows, key=lambda r: r["rank"])
     assert [r.mcc for r in best_first] == sorted((r.mcc for r in rows), reverse=True)
+
+
+def test_folds_count_all_rows_although_fits_are_bounded(spark):
+    # Made-up districts; the label follows the sign of x, so ridge gets every row of every fold right.
+    rows = [(i, i % 4, (-1, 1)[i % 2], float((-1, 1)[i % 2]) * (1 + i % 5)) for i in range(200)]
+    train = spark.createDataFrame(rows, "district_id long, fold int, label_math int, x double")
+    assert dm.grid_accuracy(train, ["x"], [("Ridge", {"alpha": 1.0}), ("KNN", {"k": 1})], 40) == [1.0, 1.0]
