@@ -4,7 +4,8 @@ Every source gets its weight's share of the total, but no more than
 `max_epochs` times what it has; what a capped source leaves is shared among
 the others by weight, until no source is above its cap. A source's documents
 are then taken whole: each as often as the target holds the source, and for
-the rest once more in a seeded order until the rest is filled.
+the rest once more in a seeded order until the rest is filled. One document per
+source is then added or left out if that brings the source nearer to its target.
 """
 
 from __future__ import annotations
@@ -42,11 +43,12 @@ def targets(sizes: DataFrame, max_epochs: float) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, key: str, source: str, size: str, max_epochs: float = 3) -> DataFrame:
-    """Per source how its documents are taken: (source, source_size, target, whole, last).
+    """Per source how its documents are taken: (source, source_size, target, whole, last, swapped).
 
     Documents are taken `whole` times, and once more if their place in the
-    seeded order is not after `last`. Documents without size count 0; a source
-    without weight gets nothing.
+    seeded order is not after `last`; for the one at `swapped` it is the other
+    way round. Documents without size count 0; a source without weight gets
+    nothing. A document that is there more than once is never swapped.
     """
     rows = docs.select(F.col(source).alias("source"), F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
                        _place(F.col(key), F.col(size)).alias("place"))
@@ -71,7 +73,22 @@ def plan_mix(docs: DataFrame, weights: DataFrame, key: str, source: str, size: s
     edge = F.struct((F.col("cut") / BINS).alias("at"), F.lit(None).cast("long").alias("tie"),
                     F.lit(None).cast("long").alias("size"))
     ends = _with_plan(cut, last, "left").select("source", F.coalesce("last", edge).alias("last"))
-    return stored(_with_plan(plan, ends, "left").select("source", "source_size", "target", "whole", "last"), "mix-plan")
+    plan = stored(_with_plan(plan, ends, "left").select("source", "source_size", "target", "whole", "rest", "last"), "mix-ends")
+    return stored(_with_plan(plan, _swaps(rows, plan), "left")
+                  .select("source", "source_size", "target", "whole", "last", "swapped"), "mix-plan")
+
+
+def _swaps(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """(source, swapped): the place of the document whose size is closest to what a source has too little or too much."""
+    once_more = F.coalesce(F.col("place") <= F.col("last"), F.lit(False))
+    filled = (_with_plan(rows, plan.select("source", "last")).groupBy("source")
+              .agg(F.sum(F.when(once_more, F.col("size")).otherwise(0)).alias("filled")))
+    gaps = stored(_with_plan(plan, filled).select("source", "last", (F.col("rest") - F.col("filled")).alias("gap")), "mix-gaps")
+    left = F.abs(F.abs("gap") - F.col("size"))
+    best = stored(_with_plan(rows, gaps).where((once_more == (F.col("gap") < 0)) & (left < F.abs("gap")))
+                  .groupBy("source").agg(F.min(F.struct(left.alias("left"), "place"))["place"].alias("swapped")), "mix-swaps")
+    return (_with_plan(rows, best).where(F.col("place") == F.col("swapped"))
+            .groupBy("source").agg(F.first("swapped").alias("swapped"), F.count(F.lit(1)).alias("n")).where("n = 1").drop("n"))
 
 
 def repeats(docs: DataFrame, plan: DataFrame, key: str, source: str, size: str) -> DataFrame:
@@ -82,7 +99,8 @@ def repeats(docs: DataFrame, plan: DataFrame, key: str, source: str, size: str)
     added = ["source_size", "target", "repeats"]
     packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in added)).alias("doc"),
                          F.col(source).alias("source"), _place(F.col(key), F.col(size)).alias("place"))
-    more = F.coalesce(F.col("place") <= F.col("last"), F.lit(False)).cast("int")
+    swapped = F.coalesce(F.col("place") == F.col("swapped"), F.lit(False))
+    more = (F.coalesce(F.col("place") <= F.col("last"), F.lit(False)) != swapped).cast("int")
     return (_with_plan(packed, plan)
             .select("doc.*", "source_size", "target", (F.col("whole") + more).alias("repeats")))
 

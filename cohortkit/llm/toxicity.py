@@ -23,7 +23,7 @@ from cohortkit.llm.words import ALPHANUMERIC, FACTOR, LOWER, byte_rows, scramble
 BUCKET_BITS = 20
 SHORTEST, LONGEST = 4, 12  # bytes of a word's beginning
 
-#: Terms of one line are swapped with each other.
+#: Terms of one line are swapped with each other: English, French, German and Spanish.
 IDENTITY_TERMS = (
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
@@ -34,6 +34,18 @@ IDENTITY_TERMS = (
     ("female", "male"),
     ("immigrants", "refugees", "foreigners"),
     ("blind", "deaf", "disabled"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("femme", "homme"),
+    ("femmes", "hommes"),
+    ("immigrés", "réfugiés", "étrangers"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("frau", "mann"),
+    ("frauen", "männer"),
+    ("einwanderer", "flüchtlinge", "ausländer"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("mujer", "hombre"),
+    ("mujeres", "hombres"),
+    ("inmigrantes", "refugiados", "extranjeros"),
 )
 
 

@@ -17,6 +17,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
@@ -28,6 +29,7 @@ from cohortkit.llm.storage import stored
 from cohortkit.session import checkpoint_root
 
 FRAME_BYTES = 1 << 20  # a frame is closed when its records reach this size
+TASK_BYTES = 32 << 20  # of records that a reading task unpacks
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1  # magic numbers of the seekable format
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "key long, bundle string, frame int, offset long, length long"
@@ -41,7 +43,7 @@ def archive(pages: DataFrame, key: str = "page_id", url: str = "url", payload: s
     Payloads are UTF-8; a null one is empty. Of equal payloads of at least
     `least_bytes`, the record with the largest key is a response and the others
     are revisits that refer to it. Keys are whole numbers; a record without
-    key has a null one in the index too.
+    key has a null one in the index too. All records bear the time of this call.
     """
     spark = pages.sparkSession
     rows = pages.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(url), F.lit("")).alias("url"),
@@ -50,21 +52,23 @@ def archive(pages: DataFrame, key: str = "page_id", url: str = "url", payload: s
     copies = stored(rows.where(large).groupBy(F.sha1("payload").alias("digest"))
                     .agg(F.max("key").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
                     "equal-payloads")
-    marked = (rows.withColumn("digest", F.when(large, F.sha1("payload"))).join(copies, "digest", "left")
+    spread = F.concat(F.lit("small "), F.xxhash64("key", "url"))  # equals no digest and keeps small pages apart
+    marked = (rows.withColumn("digest", F.when(large, F.sha1("payload")).otherwise(spread)).join(copies, "digest", "left")
               .select("key", "url", "payload", F.when(F.col("key") != F.col("original"), F.col("original")).alias("refers_to")))
     return stored(marked.mapInArrow(_writer(f"{checkpoint_root(spark)}/warc-{uuid.uuid4().hex}"), INDEX), "warc-index")
 
 
 def read_records(index: DataFrame) -> DataFrame:
     """The records that index rows name, read back from their bundles; a revisit has no payload of its own."""
-    return (index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    return (index.repartition(1 + size // TASK_BYTES, "bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
             .mapInArrow(_read, RECORD))
 
 
-def _record(key: int | None, url: str, payload: bytes, refers_to: int | None) -> bytes:
+def _record(key: int | None, url: str, payload: bytes, refers_to: int | None, date: str) -> bytes:
     digest = hashlib.sha1(payload).digest()
     head = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": _record_id(key),
-            "WARC-Target-URI": url.replace("\r", "%0D").replace("\n", "%0A"),
+            "WARC-Date": date, "WARC-Target-URI": url.replace("\r", "%0D").replace("\n", "%0A"),
             "WARC-Payload-Digest": "sha1:" + base64.b32encode(digest).decode(),
             "Payload-Length": len(payload)}
     if refers_to is not None:
@@ -101,6 +105,8 @@ def _location(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def _writer(folder: str):
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = f"{folder}/{uuid.uuid4().hex}.warc.zst"
         storage, path = _location(bundle)
@@ -124,7 +130,7 @@ def _writer(folder: str):
                     storage.create_dir(path.rpartition("/")[0], recursive=True)
                     out = storage.open_output_stream(path, compression=None)
                 key, url, payload, refers_to = (x.as_py() for x in row)
-                waiting.append((key, _record(key, url, payload, refers_to)))
+                waiting.append((key, _record(key, url, payload, refers_to, date)))
                 filled += len(waiting[-1][1])
                 if filled >= FRAME_BYTES:
                     yield close_frame()

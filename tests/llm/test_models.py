@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.language import train_language_model
 from cohortkit.llm.queries import document_languages, document_toxicity
-from cohortkit.llm.toxicity import train_toxicity_model
+from cohortkit.llm.toxicity import counterfactual, train_toxicity_model
 
 
 def test_languages_of_held_out_documents(spark, sf001):
@@ -43,3 +43,10 @@ def test_swapped_identity_terms_keep_the_score(spark):
         a, b = (r[0] for r in neutral.select(model.score(F.col("text"))).collect())
         gaps.append(abs(a - b))
     assert gaps[1] < gaps[0] / 2
+
+
+def test_counterfactuals_stay_in_their_language():
+    assert counterfactual("Les Musulmans et une femme") == "Les chrétiens et une homme"
+    assert counterfactual("die Flüchtlinge") == "die ausländer"
+    assert counterfactual("dos mujeres") == "dos hombres"
+    assert counterfactual("a calm day") is None

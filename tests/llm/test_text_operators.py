@@ -8,6 +8,7 @@ import re
 from datetime import date
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from cohortkit.llm.contamination import phrase_matches
@@ -139,6 +140,15 @@ def test_archives_round_trip(spark):
     assert archive(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_records_have_the_fields_that_the_format_requires(spark):
+    row = archive(spark.createDataFrame([(1, "http://x/", "a")], "page_id long, url string, html string")).first()
+    with open(row.bundle.removeprefix("file:"), "rb") as bundle:
+        head = zstandard.ZstdDecompressor().decompressobj().decompress(bundle.read()).split(b"\r\n\r\n")[0].decode()
+    fields = dict(line.split(": ", 1) for line in head.split("\r\n")[1:])
+    assert {"WARC-Record-ID", "Content-Length", "WARC-Date", "WARC-Type"} <= fields.keys()
+    assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+
+
 def test_mix_meets_capped_targets(spark):
     rows = [(i, s, 1 + i % 7) for i, s in enumerate(["big"] * 9000 + ["small"] * 300 + [None] * 3000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
@@ -154,3 +164,13 @@ def test_mix_meets_capped_targets(spark):
     empty = docs.limit(0)
     assert repeats(empty, plan_mix(empty, cyclic_weights(empty, "source"), "doc_id", "source", "size"),
                    "doc_id", "source", "size").count() == 0
+
+
+def test_small_sources_with_long_documents_come_near_their_targets(spark):
+    rng = random.Random(4)
+    rows = [(i, f"s{i % 6}", int(rng.lognormvariate(5, 1.2))) for i in range(300)]
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, source string, size long")
+    taken = repeats(docs, plan_mix(docs, cyclic_weights(docs, "source"), "doc_id", "source", "size"), "doc_id", "source", "size")
+    for r in (taken.groupBy("source").agg(F.sum(F.col("size") * F.col("repeats")).alias("taken"),
+                                          F.first("target").alias("target"), F.max("repeats").alias("most")).collect()):
+        assert r.taken == pytest.approx(r.target, rel=0.02) and r.most <= 3
