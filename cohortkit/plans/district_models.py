@@ -10,12 +10,13 @@ district_id, 10 folds by the same hash within training.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.exprs import hash_key
@@ -24,6 +25,7 @@ from cohortkit.operators import task_models
 from cohortkit.operators.class_models import class_scores, likeliest
 from cohortkit.operators.feature_table import feature_moments, standardized_columns
 from cohortkit.operators.fold_scores import held_out_accuracy
+from cohortkit.operators.fold_svm import fold_svms
 from cohortkit.operators.knn import approximate_neighbours, exact_neighbours, vote
 from cohortkit.operators.models import VEC, argmax_class, assemble, parallel_map
 from cohortkit.operators.split import TEST, TRAIN, hash_split
@@ -53,6 +55,11 @@ def _index_label(df: DataFrame) -> DataFrame:
     return df.withColumn("_y", (F.col("label_math") + 1).cast("double"))
 
 
+def _place() -> Column:
+    """Position of the label among CLASSES."""
+    return F.array_position(F.array(*map(F.lit, CLASSES)), F.col("label_math")) - 1
+
+
 # ------------------------------------------------------------------ KNN
 
 def knn_predict(train: DataFrame, test: DataFrame, feats: list[str], k: int = 3,
@@ -103,39 +110,28 @@ def margin_prediction(prefix: str = "margin_") -> F.Column:
     return argmax_class({cl: F.col(f"{prefix}{CLASS_NAMES[cl]}") for cl in CLASSES})
 
 
-def fold_accuracy(train: DataFrame, fit_predict, fold: int) -> float | None:
-    """Accuracy on one held-out fold; fit_predict(fit_rows, held_rows) -> (label_math, prediction)."""
-    held = train.where(F.col("fold") == fold)
-    pred = fit_predict(train.where(F.col("fold") != fold), held)
-    return pred.agg(F.avg((F.col("label_math") == F.col("prediction")).cast("double"))).first()[0]
-
-
-def grid_cv(train: DataFrame, points: list, fit_predict, folds: int = FOLDS) -> list[float]:
-    """Mean fold accuracy of every grid point; all (point, fold) fits run
-    concurrently, each one a distributed Spark job."""
-    tasks = [(i, f) for i in range(len(points)) for f in range(folds)]
-    accs = parallel_map(lambda t: fold_accuracy(train, lambda a, b: fit_predict(points[t[0]], a, b), t[1]), tasks)
-    out = []
-    for i in range(len(points)):
-        vals = [a for (j, _), a in zip(tasks, accs) if j == i and a is not None]
-        out.append(float(np.mean(vals)) if vals else 0.0)
-    return out
-
-
 def linear_svm_classify(spark: SparkSession, data_dir: str, grid=(0.1, 1.0, 10.0, 100.0)) -> DataFrame:
     """One-vs-rest linear SVM; C chosen by 10-fold accuracy on the training part."""
     d, feats = model_table(spark, data_dir)
-    d = d.cache()
+    d = store(d, "district_svm_table").cache()
     train, test = d.where(F.col("split") == TRAIN), d.where(F.col("split") == TEST)
-
-    accs = grid_cv(train, list(grid), lambda c, a, b: svm_margins(a, b, feats, c).withColumn(
-        "prediction", margin_prediction()))
-    best = grid[int(np.argmax(accs))]
+    best = grid[int(np.argmax(svm_accuracy(train, feats, grid)))]
     out = svm_margins(train, test, feats, best)
     return out.select("district_id", "label_math", margin_prediction().alias("prediction"),
                       "margin_loss", "margin_expected", "margin_gain")
 
 
+def svm_accuracy(train: DataFrame, feats: list[str], grid: Sequence[float]) -> list[float]:
+    """Mean accuracy over the folds of every C, each fold scored by machines fitted on all others."""
+    rows = train.withColumn("place", _place()).coalesce(train.sparkSession.sparkContext.defaultParallelism)
+    fold_rows = {r.fold: r["count"] for r in rows.groupBy("fold").count().collect()}
+    models = fold_svms(rows, feats, "place", len(CLASSES), fold_rows, grid)
+    tried = [(c, held) for c in grid for held in fold_rows]
+    accuracy = held_out_accuracy(rows, feats, "place", fold_rows, [(range(len(feats)), held) for _, held in tried],
+                                 lambda i: models[tried[i]])
+    return np.reshape(accuracy, (len(grid), len(fold_rows))).mean(axis=1).tolist()
+
+
 # ------------------------------------------------------ random Fourier features
 
 def fourier_map(dims: int, out_dims: int, gamma: float, seed: int = 42):
@@ -224,7 +220,7 @@ def grid_accuracy(train: DataFrame, features: list[str], points: list[tuple[str,
     sample = task_models.sample_rows(train, "district_id", fit_rows)
     data = spark.sparkContext.broadcast((sample[features].to_numpy(float), sample["fold"].to_numpy(),
                                          (sample["label_math"].to_numpy()[:, None] == CLASSES).astype(float)))
-    rows = train.withColumn("place", F.array_position(F.array(*map(F.lit, CLASSES)), F.col("label_math")) - 1)
+    rows = train.withColumn("place", _place())
     fold_rows = {r.fold: r["count"] for r in rows.groupBy("fold").count().collect()}
     work = [(family, params, fold) for family, params in points for fold in sorted(fold_rows)]
 
