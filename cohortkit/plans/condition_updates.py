@@ -17,6 +17,8 @@ from cohortkit.session import output_root
 from cohortkit.sources.tables import Tables, read_table, table_path
 from cohortkit.streaming.condition_features import current_table, merge_batches, start_stream
 
+BATCH_BYTES = 2**30  # each batch costs several jobs, so small files share one
+
 
 def condition_features_incremental(spark: SparkSession, data_dir: str, unit: str = "month") -> DataFrame:
     """Merge the condition records loaded since the last call, one batch per
@@ -44,9 +46,9 @@ def condition_features_stream_late(spark: SparkSession, data_dir: str, max_days:
 
 
 def _record_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table as a stream, one file per trigger. It may be one file or a folder of files."""
+    """A table as a stream, up to BATCH_BYTES of files per trigger. It may be one file or a folder of files."""
     path = table_path(data_dir, table)
-    return (spark.readStream.schema(read_table(spark, data_dir, table).schema).option("maxFilesPerTrigger", 1)
+    return (spark.readStream.schema(read_table(spark, data_dir, table).schema).option("maxBytesPerTrigger", BATCH_BYTES)
             .parquet(f"{path[:-1]}[{path[-1]}]"))  # a stream takes a single file only as a pattern
 
 

@@ -84,6 +84,15 @@ def test_jobs_resume_and_read_a_folder_of_files(spark, sf0001):
         assert _same(job(spark, folder), features.condition_features_binary(spark, folder))
 
 
+def test_small_files_share_a_batch(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="cohortkit-files-")
+    tables = Tables(spark, sf0001)
+    tables.concept_set.write.parquet(f"{folder}/concept_set.parquet")
+    tables.condition_events.repartition(6).write.parquet(f"{folder}/condition_events.parquet")
+    assert _same(condition_updates.condition_features_stream(spark, folder), features.condition_features_binary(spark, folder))
+    assert len(commits(spark, condition_updates._home(spark, "stream", folder))) == 1
+
+
 def test_stream_drops_records_loaded_too_late(spark, sf0001):
     tables = Tables(spark, sf0001)
     in_time = tables.condition_deliveries.where(
