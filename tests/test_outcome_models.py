@@ -35,6 +35,17 @@ def test_forest_importances_are_normalised_and_rank_the_signal_first(table):
     assert max(rows.values(), key=lambda r: r.score).feature == "signal"
 
 
+def test_forest_rows_remember_their_nodes_and_get_the_same_trees(table):
+    (rows,) = om.indexed(table, [om.with_target(table)], FEATURES)
+    forest = om.ESTIMATORS["random_forest"]({"numTrees": 5, "maxDepth": 12})
+    assert forest.getCacheNodeIds()
+
+    def trees(estimator):
+        return [tree.toDebugString.split("\n", 1)[1] for tree in estimator.fit(rows).trees]
+
+    assert trees(forest) == trees(forest.copy().setCacheNodeIds(False))
+
+
 def test_scores_predict_one_exactly_above_one_half(table):
     out = om.fit_and_score("random_forest", {"numTrees": 10, "maxDepth": 5}, table, table, FEATURES).collect()
     assert len(out) == 400
