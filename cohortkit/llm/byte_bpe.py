@@ -14,9 +14,11 @@ split into pieces by a pattern first; no token crosses from one piece to another
 from __future__ import annotations
 
 import base64
+import re
 from array import array
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,11 @@ from cohortkit.llm.words import list_column
 
 #: Splits text into contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PAIRS = 500_000  # pairs of tokens that a worker remembers
-KNOWN_CHARS = 2**24  # pieces that it remembers, by their characters and PIECE_CHARS more for each
+SPACE_BEFORE_SPACE = re.compile(r" (?!\S)")
+PAIRS = 500_000  # pairs of tokens that a worker remembers, by their joint bytes
+KNOWN_CHARS = 2**25  # pieces and words that it remembers, by their characters and PIECE_CHARS more for each
 PIECE_CHARS = 32
+NO_RANK = 2**31  # above all ranks
 GROUP_CHARS = 2**20  # texts that it splits at a time
 
 
@@ -39,40 +43,81 @@ class Vocabulary:
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         self.rank = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        self.token = {rank: token for token, rank in self.rank.items()}
+        self.token = np.full(max(self.rank.values(), default=-1) + 1, None, object)
+        self.token[list(self.rank.values())] = list(self.rank)
         self.tails = {tail: tail in self.rank for token in self.rank for tail in (token[i:] for i in range(len(token)))}
         self.split = regex.compile(pattern)
-        self.neighbours = lru_cache(PAIRS)(self._neighbours)
+        self.by_words = pattern == SPLIT_PATTERN
+        self.halves, self.ends = {}, {}
         self.known, self.known_chars = {}, 0
 
-    def _merged(self, text: bytes) -> list[bytes]:
-        """A short text's tokens by the definition: join the neighbours of lowest rank, the first of equals, until none join."""
+    def _merged(self, text: bytes, until: int = 1) -> list[bytes]:
+        """A short text's tokens by the definition: join the neighbours of lowest rank, the first of equals, until none join.
+
+        It also ends when `until` parts are left.
+        """
         parts, rank = [text[i:i + 1] for i in range(len(text))], self.rank.get
-        joint = [rank(text[i:i + 2], np.inf) for i in range(len(text) - 1)]
-        while joint and (lowest := min(joint)) != np.inf:
+        joint = [rank(text[i:i + 2], NO_RANK) for i in range(len(text) - 1)]
+        while len(parts) > until and (lowest := min(joint)) != NO_RANK:
             at = joint.index(lowest)
             parts[at] += parts.pop(at + 1)
             del joint[at]
             if at:
-                joint[at - 1] = rank(parts[at - 1] + parts[at], np.inf)
+                joint[at - 1] = rank(parts[at - 1] + parts[at], NO_RANK)
             if at < len(joint):
-                joint[at] = rank(parts[at] + parts[at + 1], np.inf)
+                joint[at] = rank(parts[at] + parts[at + 1], NO_RANK)
         return parts
 
+    def _halves(self, token: bytes) -> list[bytes]:
+        """The two tokens that the last merge of a token joins; a byte alone; more if no sequence of merges makes the token."""
+        if token not in self.halves:
+            self.halves[token] = self._merged(token, 2)
+        return self.halves[token]
+
     def _neighbours(self, left: bytes, right: bytes) -> bool:
-        return self._merged(left + right) == [left, right] if left else self._merged(right) == [right]
+        """Whether two tokens stay apart.
+
+        Takes their merges back, the latest first. They don't stay apart if the
+        parts that then meet would have been joined before such a merge.
+        """
+        if len(self._halves(left)) > 2 or len(self._halves(right)) > 2:
+            return False
+        rank, limit = self.rank, NO_RANK
+        while rank.get(left + right, limit) >= limit:
+            if len(left) > 1 and (len(right) == 1 or rank[left] > rank[right]):
+                limit, left = rank[left], self._halves(left)[1]
+            elif len(right) > 1:
+                limit, right = rank[right] + 1, self._halves(right)[0]  # of equal ranks the left one is joined first
+            else:
+                return True
+        return False
+
+    def _end(self, text: bytes, cut: int) -> int:
+        """Length of the last token of `text` if it has one or two, else 0. `cut` is where two tokens may meet."""
+        if len(self.ends) >= PAIRS:
+            self.ends.clear()
+        if cut and self._neighbours(text[:cut], text[cut:]):
+            end = len(text) - cut
+        else:
+            tokens = self._merged(text)
+            end = len(tokens[-1]) if len(tokens) < 3 else 0
+        self.ends[text] = end
+        return end
 
     def extend(self, text: bytes, last: list[int]) -> None:
         """Completes `last`, the length of the last token of each prefix of `text`, from where it ends."""
-        tails, ranks, neighbours = self.tails, self.rank, self.neighbours
+        tails, ends = self.tails, self.ends
         for end in range(len(last), len(text) + 1):
             start = end - 1
-            while start >= 0 and (is_token := tails.get(tail := text[start:end])) is not None:
-                before = start - last[start]
-                # two tokens that make a third can't be neighbours
-                if is_token and (before == start or text[before:end] not in ranks) and neighbours(text[before:start], tail):
-                    last.append(end - start)
-                    break
+            while start >= 0 and (is_token := tails.get(text[start:end])) is not None:
+                if is_token:
+                    before = start - last[start]
+                    size = ends.get(both := text[before:end])
+                    if size is None:
+                        size = self._end(both, start - before)
+                    if size == end - start:
+                        last.append(size)
+                        break
                 start -= 1
             else:
                 raise ValueError(f"the vocabulary has no token for byte {text[end - 1]}")
@@ -90,7 +135,8 @@ class Vocabulary:
     def _learn(self, pieces: set[str]) -> None:
         """Encodes new pieces in sorted order, so that each starts from the table of the prefix it shares with the last one."""
         before, last = b"", [0]
-        for text, piece in sorted((piece.encode(), piece) for piece in pieces):
+        for piece in sorted(pieces):
+            text = piece.encode()
             if text not in self.rank:
                 del last[_common(before, text) + 1:]
                 self.extend(text, last)
@@ -98,21 +144,41 @@ class Vocabulary:
             self.known[piece] = array("i", self.read(text, last)).tobytes()
             self.known_chars += len(piece) + PIECE_CHARS
 
+    def _words(self, text: str) -> list[str]:
+        """Parts of a text that can be split into pieces one by one.
+
+        With the usual pattern a piece always ends before a space that something
+        else than white space follows. So most texts can be cut at their spaces,
+        which is quicker than the pattern, and most words are known already.
+        """
+        if not self.by_words or SPACE_BEFORE_SPACE.search(text):
+            return self.split.findall(text)
+        first, *others = text.split(" ")
+        return [first, *map(" ".__add__, others)]
+
     def encode(self, *texts: str) -> list[np.ndarray]:
         """The tokens of each text."""
-        pieces = [self.split.findall(text) for text in texts]
         if self.known_chars > KNOWN_CHARS:
             self.known, self.known_chars = {}, 0
-        self._learn(set(chain.from_iterable(pieces)).difference(self.known))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), np.int32) for row in pieces]
+        rows, known = [self._words(text) for text in texts], self.known
+        new = {word: self.split.findall(word) if self.by_words else [word]
+               for word in set(filterfalse(known.__contains__, chain.from_iterable(rows)))}
+        self._learn(set(filterfalse(known.__contains__, chain.from_iterable(new.values()))))
+        for word, pieces in new.items():
+            if len(pieces) != 1:
+                known[word] = b"".join(map(known.__getitem__, pieces))
+                self.known_chars += len(word) + PIECE_CHARS
+        return [np.frombuffer(b"".join(map(known.__getitem__, row)), np.int32) for row in rows]
 
-    def decode(self, tokens: list[int]) -> bytes:
-        return b"".join(map(self.token.__getitem__, tokens))
+    def decode(self, tokens: Sequence[int]) -> bytes:
+        return b"".join(self.token[np.asarray(tokens, np.int64)])
 
 
 def _common(a: bytes, b: bytes) -> int:
     """Length of the longest common prefix."""
-    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    size = min(len(a), len(b))
+    different = int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])
+    return size - (different.bit_length() + 7) // 8
 
 
 class EditableText:
@@ -199,7 +265,7 @@ class Tokenizer:
 
         def decode(rows: pa.Array) -> pa.Array:
             vocabulary = _vocabulary(rank_file.value, pattern)
-            return pa.array((vocabulary.decode(row.values.to_pylist()) if row.is_valid else None for row in rows), pa.binary())
+            return pa.array((vocabulary.decode(row.values.to_numpy()) if row.is_valid else None for row in rows), pa.binary())
 
         decode.__annotations__ = {"rows": pa.Array, "return": pa.Array}
         return F.arrow_udf(decode, "binary")(tokens)

@@ -59,6 +59,25 @@ def test_appends_and_edits_keep_the_encoding_exact(both):
             assert (editable.text, editable.tokens()) == (text, library.encode_ordinary(text))
 
 
+def test_known_words_are_not_split_again(both):
+    vocabulary, library = both
+    vocabulary.encode("to be, or not to be")
+    split, vocabulary.split = vocabulary.split, None
+    try:
+        assert vocabulary.encode("to or be, not be")[0].tolist() == library.encode_ordinary("to or be, not be")
+    finally:
+        vocabulary.split = split
+
+
+def test_texts_are_cut_by_other_patterns_too():
+    pattern = r"\S+\s*|\s+"  # spaces go with the word before them
+    with open(rank_file("byte_bpe_50k.tiktoken"), "rb") as file:
+        vocabulary = Vocabulary(file.read(), pattern)
+    library = tiktoken.Encoding("other", pat_str=pattern, mergeable_ranks=vocabulary.rank, special_tokens={})
+    for text in ("to be, or  not \n to be", " a b ", ""):
+        assert vocabulary.encode(text)[0].tolist() == library.encode_ordinary(text)
+
+
 def test_a_byte_without_token_is_named():
     with pytest.raises(ValueError, match="byte 98"):
         Vocabulary(base64.b64encode(b"a") + b" 0").encode("ab")
