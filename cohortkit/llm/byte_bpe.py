@@ -32,7 +32,7 @@ from cohortkit.llm.words import list_column
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_BEFORE_SPACE = re.compile(r" (?!\S)")
 PAIRS = 500_000  # pairs of tokens that a worker remembers, by their joint bytes
-KNOWN_CHARS = 2**25  # pieces and words that it remembers, by their characters and PIECE_CHARS more for each
+KNOWN_CHARS = 3 * 2**24  # pieces and words that it remembers, by their characters and PIECE_CHARS more for each
 PIECE_CHARS = 32
 NO_RANK = 2**31  # above all ranks
 GROUP_CHARS = 2**20  # texts that it splits at a time
@@ -158,9 +158,11 @@ class Vocabulary:
 
     def encode(self, *texts: str) -> list[np.ndarray]:
         """The tokens of each text."""
-        if self.known_chars > KNOWN_CHARS:
-            self.known, self.known_chars = {}, 0
-        rows, known = [self._words(text) for text in texts], self.known
+        rows = [self._words(text) for text in texts]
+        if self.known_chars > KNOWN_CHARS:  # frequent words are in these texts too
+            self.known = {word: self.known[word] for word in set(chain.from_iterable(rows)) if word in self.known}
+            self.known_chars = sum(map(len, self.known)) + PIECE_CHARS * len(self.known)
+        known = self.known
         new = {word: self.split.findall(word) if self.by_words else [word]
                for word in set(filterfalse(known.__contains__, chain.from_iterable(rows)))}
         self._learn(set(filterfalse(known.__contains__, chain.from_iterable(new.values()))))

@@ -69,6 +69,14 @@ def test_known_words_are_not_split_again(both):
         vocabulary.split = split
 
 
+def test_encoding_stays_exact_when_words_are_forgotten(both, monkeypatch):
+    vocabulary, library = both
+    monkeypatch.setattr("cohortkit.llm.byte_bpe.KNOWN_CHARS", 0)
+    vocabulary.encode("to be, or not to be")
+    assert vocabulary.encode("to be  or else")[0].tolist() == library.encode_ordinary("to be  or else")
+    assert " not" not in vocabulary.known and "to" in vocabulary.known
+
+
 def test_texts_are_cut_by_other_patterns_too():
     pattern = r"\S+\s*|\s+"  # spaces go with the word before them
     with open(rank_file("byte_bpe_50k.tiktoken"), "rb") as file:
